@@ -19,17 +19,30 @@ that matter at scale:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark import cloudpickle
+
+from hubgraph.operators import tail
 from hubgraph.session import checkpoint_root, scratch_dir
 
 #: Reported distances saturate at this value; the search itself is not cut.
 DEFAULT_CAP = 100
 
+#: The thin tail of a search starts once the kept edges are fewer than this
+#: share of all edges (or than ``TAIL_FLOOR_EDGES``, for small graphs) and
+#: than ``LOCAL_FINISH_EDGES``; from there each key's search finishes inside
+#: one task. The cap bounds the rows a task holds (about 16 bytes an edge), so
+#: on a large graph the bulk rounds always run as Spark joins.
+TAIL_SHARE = 0.01
+TAIL_FLOOR_EDGES = 50_000
+LOCAL_FINISH_EDGES = 4_000_000
+
 #: Rounds between rewrites of the kept edges once the first four rounds are past.
 CUT_EVERY = 8
 
@@ -109,6 +122,24 @@ def _side(parts: list[_Sized], limit: int) -> DataFrame | None:
     return F.broadcast(df) if sum(p.rows for p in parts) <= limit else df
 
 
+@contextmanager
+def _without_constraint_propagation(spark: SparkSession) -> Iterator[None]:
+    """Plan the rounds without inferred constraints.
+
+    A checkpointed frame keeps the constraints of the plan it came from, and a
+    union of such frames whose keys came from the same seed column fails to
+    rewrite them. The rounds only need their explicit join keys, so inference
+    is switched off while they are planned and restored afterwards.
+    """
+    conf = "spark.sql.constraintPropagation.enabled"
+    before = spark.conf.get(conf, "true")
+    spark.conf.set(conf, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(conf, before)
+
+
 def frontier_search(
     edges: DataFrame,
     seeds: DataFrame,
@@ -118,6 +149,7 @@ def frontier_search(
     max_depth: int | None = None,
     reverse: bool = False,
     shared_edges: bool = False,
+    local_finish_edges: int = LOCAL_FINISH_EDGES,
 ) -> DataFrame:
     """Fewest hops from the nearest seed for every reachable vertex, uncapped.
 
@@ -127,14 +159,32 @@ def frontier_search(
     ``shared_edges``, all keys search the same key-less edges. With ``label``,
     each reached vertex takes the smallest label among its nearest seeds.
     ``max_depth`` stops after that many hops, and ``reverse`` follows edges from
-    destination to source.
+    destination to source. Once the kept edges fall under 1% of all edges and
+    under ``local_finish_edges``, the rest of each key's search runs inside
+    one task (see ``tail``).
 
     Returns ``keys..., vertex, [label], distance`` with one row per reached
     vertex (per key). Seeds are at 0 even when no edge mentions them.
     """
+    spark = edges.sparkSession
+    with _without_constraint_propagation(spark):
+        return _search(
+            edges, seeds, list(keys), label, max_depth, reverse, shared_edges, local_finish_edges
+        )
+
+
+def _search(
+    edges: DataFrame,
+    seeds: DataFrame,
+    keys: list[str],
+    label: str | None,
+    max_depth: int | None,
+    reverse: bool,
+    shared_edges: bool,
+    local_finish_edges: int,
+) -> DataFrame:
     spark = edges.sparkSession
     checkpoint_root(spark)
-    keys = list(keys)
     edge_keys = [] if shared_edges else keys
     edge_df = _clean_edges(edges, edge_keys, reverse)
     start = _clean_seeds(seeds, keys, label)
@@ -149,6 +199,11 @@ def frontier_search(
     # since then (round 0 counts as found), ``base`` the frontier of round p.
     pending: list[_Sized] = [frontier]
     base: list[_Sized] = []
+    found_tail: DataFrame | None = None
+    tail_limit = 0
+    if not shared_edges:
+        share = max(TAIL_FLOOR_EDGES, int(TAIL_SHARE * edge_df.count()))
+        tail_limit = min(local_finish_edges, share)
     r = 1
     while frontier.rows and (max_depth is None or r <= max_depth):
         seen_parts = [s for _, s in found] if shared_edges else pending
@@ -177,11 +232,17 @@ def frontier_search(
             )
             edge_df = kept.checkpoint(eager=True)
             base, pending = [new], []
+            if edge_df.count() <= tail_limit:
+                found_tail = _finish_in_tasks(edge_df, new.df, keys, label, r + 1, max_depth)
+                break
         frontier = new
         r += 1
 
+    frames = [s.df.select(*f_names, F.lit(i).alias("distance")) for i, s in found]
+    if found_tail is not None:
+        frames.append(found_tail.select(*f_names, "distance"))
     path = scratch_dir(spark, "distances")
-    _union([s.df.select(*f_names, F.lit(i).alias("distance")) for i, s in found]).write.parquet(path)
+    _union(frames).write.parquet(path)
     return spark.read.parquet(path).select(*f_names, F.col("distance").cast("int").alias("distance"))
 
 
@@ -254,3 +315,41 @@ def _kept_edges(
     query += f" LEFT ANTI JOIN {{reached}} y ON {_on('e', 'dst', 'y', keys)}"
     args["reached"] = reached
     return spark.sql(query, **args)
+
+
+def _finish_in_tasks(
+    edges: DataFrame,
+    frontier: DataFrame,
+    keys: list[str],
+    label: str | None,
+    first_round: int,
+    last_round: int | None,
+) -> DataFrame:
+    """The rest of every key's search, one cogrouped task per key."""
+    # Ship the level search with the task, so workers need no installed copy.
+    cloudpickle.register_pickle_by_value(tail)
+    group = keys or ["_all"]
+    if not keys:
+        edges = edges.withColumn("_all", F.lit(0))
+        frontier = frontier.withColumn("_all", F.lit(0))
+    out_fields = [
+        *[f for f in frontier.schema.fields if f.name in group],
+        T.StructField("vertex", T.LongType()),
+        *([T.StructField(label, T.LongType())] if label else []),
+        T.StructField("distance", T.IntegerType()),
+    ]
+    schema = T.StructType(out_fields)
+
+    def finish(key, edge_rows, front_rows):
+        out = tail.finish_levels(edge_rows, front_rows, first_round, last_round, label)
+        for name, value in zip(group, key):
+            out[name] = value
+        out["distance"] = out["distance"].astype("int32")
+        return out[[f.name for f in out_fields]]
+
+    return (
+        edges.groupBy(*group)
+        .cogroup(frontier.groupBy(*group))
+        .applyInPandas(finish, schema)
+        .drop(*([] if keys else ["_all"]))
+    )

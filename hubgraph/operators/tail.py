@@ -1,0 +1,70 @@
+"""Finishing a search inside tasks once its remaining edges are few.
+
+Deep graphs end in a long, thin tail: after the bulk rounds, each round
+reaches a handful of vertices over a handful of kept edges, and the cost of a
+round is Spark's per-job overhead, not data. Once the kept edges are counted
+and found under a limit, each key's remaining search runs to the end inside
+one task of a cogrouped ``applyInPandas``: the key's kept edges and its last
+frontier are the task's input. The limit bounds the rows any task holds; above
+it the search goes on round by round.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+
+def finish_levels(
+    edges: pd.DataFrame,
+    frontier: pd.DataFrame,
+    first_round: int,
+    last_round: int | None,
+    label: str | None,
+) -> pd.DataFrame:
+    """Level-by-level search over one key's kept edges from its frontier.
+
+    The kept edges never lead back to a vertex reached before the frontier, so
+    only vertices found here are checked. Returns ``vertex, [label], distance``
+    for the vertices first reached in round ``first_round`` or later.
+    """
+    columns = ["vertex", *([label] if label else []), "distance"]
+    if edges.empty or frontier.empty:
+        return pd.DataFrame({c: pd.Series(dtype="int64") for c in columns})
+    order = np.argsort(edges["src"].to_numpy(), kind="stable")
+    src = edges["src"].to_numpy()[order]
+    dst = edges["dst"].to_numpy()[order]
+    front = frontier["vertex"].to_numpy()
+    tags = frontier[label].to_numpy() if label else None
+    seen = np.empty(0, dtype=np.int64)
+    found = []
+    r = first_round
+    while front.size and (last_round is None or r <= last_round):
+        lo = np.searchsorted(src, front, "left")
+        n = np.searchsorted(src, front, "right") - lo
+        total = int(n.sum())
+        if total == 0:
+            break
+        starts = np.repeat(lo - np.cumsum(n) + n, n)
+        cand = dst[starts + np.arange(total)]
+        keep = ~np.isin(cand, seen)
+        if label:
+            level = (
+                pd.DataFrame({"vertex": cand[keep], label: np.repeat(tags, n)[keep]})
+                .groupby("vertex", sort=True)[label]
+                .min()
+                .reset_index()
+            )
+            front, tags = level["vertex"].to_numpy(), level[label].to_numpy()
+        else:
+            level = pd.DataFrame({"vertex": np.unique(cand[keep])})
+            front = level["vertex"].to_numpy()
+        if not front.size:
+            break
+        level["distance"] = r
+        found.append(level)
+        seen = np.union1d(seen, front)
+        r += 1
+    if not found:
+        return pd.DataFrame({c: pd.Series(dtype="int64") for c in columns})
+    return pd.concat(found, ignore_index=True)[columns]

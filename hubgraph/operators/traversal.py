@@ -109,12 +109,14 @@ def bfs_progress_from(
     keys = list(keys)
     sources = edges.select(*keys, F.col("src").alias("vertex")).distinct()
     hop = sources.join(distances.select(*keys, "vertex", "distance"), [*keys, "vertex"], "left")
-    total = sources.groupBy(*keys).agg(F.count(F.lit(1)).alias("_sources"))
     per_hop = hop.where(F.col("distance").isNotNull()).groupBy(*keys, "distance").agg(
         F.count(F.lit(1)).alias("_n")
     )
-    depth = distances.groupBy(*keys).agg(F.max("distance").alias("_depth"))
-    grid = total.join(depth, keys, "left").select(
+    # The count only changes one round after a source's distance, so the
+    # deepest source bounds the series: it stops two rounds after it at most.
+    grid = hop.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_sources"), F.max("distance").alias("_depth")
+    ).select(
         *keys,
         "_sources",
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_depth"), F.lit(0)) + 2)).alias("distance"),
@@ -130,13 +132,15 @@ def bfs_progress_from(
             (F.col("_sources") - F.col("_within")).alias("unreached_sources"),
         )
     )
-    prev = F.coalesce(F.lag("unreached_sources").over(Window.partitionBy(*keys).orderBy("round_no")), F.lit(0))
-    flagged = series.withColumn(
-        "_stop", (F.col("unreached_sources") == 0) | (F.col("unreached_sources") == prev)
-    )
-    stop = flagged.where("_stop").groupBy(*keys).agg(F.min("round_no").alias("_last"))
+    by_round = Window.partitionBy(*keys).orderBy("round_no")
+    prev = F.coalesce(F.lag("unreached_sources").over(by_round), F.lit(0))
+    stop = (F.col("unreached_sources") == 0) | (F.col("unreached_sources") == prev)
     return (
-        flagged.join(stop, keys)
+        series.withColumn("_stop", stop)
+        .withColumn(
+            "_last",
+            F.min(F.when(F.col("_stop"), F.col("round_no"))).over(Window.partitionBy(*keys)),
+        )
         .where(F.col("round_no") <= F.col("_last"))
         .select(*keys, "round_no", F.col("unreached_sources").cast("bigint"))
     )
