@@ -1,0 +1,166 @@
+"""A breadth-first search that can be stopped after any round and started again.
+
+Everything a restart needs lives in the run folder:
+
+* ``seeds``: the start vertices, fixed by the first start;
+* ``frontier/round=<r>``: the vertices first reached in round ``r``;
+* ``edges/round=<p>``: the kept edges as of round ``p`` (rounds 0 to 4, then
+  every ``CUT_EVERY`` rounds), with the invariant of ``search``;
+* ``progress/round=<r>``: one row with the frontier size, written once;
+* ``tail/round=<r>``: the distances of the in-task finish taken after round
+  ``r``, when the search took it;
+* ``distances``: the final table, written once.
+
+A round counts as completed once its ``progress`` row exists; that row is
+written last. A restart finds the last completed round, reads its frontier,
+the newest kept edges and the frontiers found since them, and goes on. A
+round that was started but not completed is simply run again, its folders
+overwritten, so no round is counted twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hubgraph.operators.search import (
+    LOCAL_FINISH_EDGES,
+    TAIL_FLOOR_EDGES,
+    TAIL_SHARE,
+    _broadcast_limit,
+    _clean_edges,
+    _clean_seeds,
+    _cut_due,
+    _expand_round,
+    _finish_in_tasks,
+    _kept_edges,
+    _union,
+    _without_constraint_propagation,
+)
+
+FRONTIER_SCHEMA = "vertex bigint"
+EDGE_SCHEMA = "src bigint, dst bigint"
+PROGRESS_SCHEMA = "round_no int, reached bigint"
+
+
+class _Run:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def read(self, part: str, schema: str) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{part}")
+        except AnalysisException as missing:
+            if missing.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+
+    def write(self, df: DataFrame, part: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{self.path}/{part}")
+        return self.spark.read.parquet(f"{self.path}/{part}")
+
+    def completed_rounds(self) -> int:
+        """The last round whose progress row exists (-1 before round 0)."""
+        r = -1
+        while self.read(f"progress/round={r + 1}", PROGRESS_SCHEMA) is not None:
+            r += 1
+        return r
+
+
+def resumable_search(
+    spark: SparkSession,
+    edges: DataFrame,
+    seeds: DataFrame,
+    run_dir: str,
+    stop_after_round: int | None = None,
+) -> DataFrame | None:
+    """True hop distances from the nearest seed, resumable from ``run_dir``.
+
+    ``seeds`` is used only on the first start (later starts read the saved
+    seeds). With ``stop_after_round`` the run stops once that round has
+    completed and returns None, as an interrupted run would leave it.
+    Returns ``vertex, distance`` once the search has finished.
+    """
+    with _without_constraint_propagation(spark):
+        return _resume(spark, edges, seeds, _Run(spark, run_dir), stop_after_round)
+
+
+def progress(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The per-round progress rows of a run: ``round_no, reached``."""
+    return _Run(spark, run_dir).read("progress", PROGRESS_SCHEMA) or spark.createDataFrame(
+        [], PROGRESS_SCHEMA
+    )
+
+
+def _resume(spark, edges, seeds, run: _Run, stop_after_round):
+    done = run.read("distances", "vertex bigint, distance int")
+    if done is not None:
+        return done
+    limit = _broadcast_limit(spark, 1)
+    r = run.completed_rounds()
+    if r < 0:
+        saved = run.write(_clean_seeds(seeds, [], None), "seeds")
+        run.write(saved, "frontier/round=0")
+        run.write(_clean_edges(edges, [], False), "edges/round=0")
+        run.write(spark.range(1).select(F.lit(0).alias("round_no"), F.lit(saved.count()).alias("reached")),
+                  "progress/round=0")
+        r = 0
+        if stop_after_round == 0:
+            return None
+    all_edges = run.read("edges/round=0", EDGE_SCHEMA)
+    total = all_edges.count()
+    tail_limit = min(LOCAL_FINISH_EDGES, max(TAIL_FLOOR_EDGES, int(TAIL_SHARE * total)))
+    cut = max(p for p in range(r + 1) if p == 0 or _cut_due(p))
+    edge_df = run.read(f"edges/round={cut}", EDGE_SCHEMA)
+    frontier = run.read(f"frontier/round={r}", FRONTIER_SCHEMA)
+    frontier_rows = _reached(run, r)
+    # Frontiers found after the newest kept edges; round 0 counts as found.
+    pending = [run.read(f"frontier/round={i}", FRONTIER_SCHEMA) for i in range(cut + 1, r + 1)]
+    if cut == 0:
+        pending = [run.read("frontier/round=0", FRONTIER_SCHEMA), *pending]
+    base = [run.read(f"frontier/round={cut}", FRONTIER_SCHEMA)] if cut > 0 else []
+    tail = run.read(f"tail/round={r}", "vertex bigint, distance int")
+    while tail is None and frontier_rows:
+        nxt = r + 1
+        seen = _union(pending) if pending else None
+        new = run.write(
+            _expand_round(spark, edge_df, _small(frontier, frontier_rows, limit), seen, [], [], None),
+            f"frontier/round={nxt}",
+        )
+        rows = new.count()
+        if rows and _cut_due(nxt):
+            pending = [*pending, new]
+            kept = _kept_edges(spark, edge_df, _union(base + pending[:-1]) if base or pending[:-1] else None,
+                               _union(pending), [])
+            edge_df = run.write(kept, f"edges/round={nxt}")
+            base, pending = [new], []
+            if edge_df.count() <= tail_limit:
+                tail = run.write(
+                    _finish_in_tasks(edge_df, new, [], None, nxt + 1, None), f"tail/round={nxt}"
+                )
+        elif rows:
+            pending = [*pending, new]
+        run.write(spark.range(1).select(F.lit(nxt).alias("round_no"), F.lit(rows).alias("reached")),
+                  f"progress/round={nxt}")
+        r, frontier, frontier_rows = nxt, new, rows
+        if stop_after_round is not None and r >= stop_after_round and tail is None and rows:
+            return None
+    found = [
+        run.read(f"frontier/round={i}", FRONTIER_SCHEMA).select("vertex", F.lit(i).alias("distance"))
+        for i in range(r + 1)
+    ]
+    if tail is not None:
+        found.append(tail.select("vertex", "distance"))
+    return run.write(
+        _union(found).select("vertex", F.col("distance").cast("int").alias("distance")), "distances"
+    )
+
+
+def _reached(run: _Run, r: int) -> int:
+    row = run.read(f"progress/round={r}", PROGRESS_SCHEMA).first()
+    return int(row["reached"]) if row else 0
+
+
+def _small(df: DataFrame, rows: int, limit: int) -> DataFrame:
+    return F.broadcast(df) if rows <= limit else df
