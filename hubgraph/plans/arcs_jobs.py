@@ -368,3 +368,92 @@ def approx_hub_coverage_share(spark: SparkSession, tables_dir: str) -> DataFrame
     ]
     row = _metrics_row(parts, ["reached", "vertices"])
     return row.select((F.col("reached") / F.col("vertices")).alias("reached_share"))
+
+
+# -- reference SQL (DuckDB, over views named after the tables) ----------------
+
+_EDGES_SQL = "edges AS (SELECT src, dst FROM arcs WHERE dst IS NOT NULL)"
+_HUBS_SQL = (
+    "deg AS (SELECT src AS vertex, COUNT(*) AS out_degree FROM edges GROUP BY src), "
+    "hubs AS (SELECT vertex FROM deg ORDER BY out_degree DESC, vertex LIMIT 20)"
+)
+# Exact breadth-first distances from the hubs: each step keeps only vertices
+# no earlier step reached.
+_HUB_SEARCH_SQL = (
+    "bfs(vertex, distance) USING KEY (vertex) AS ("
+    " SELECT vertex, 0 FROM hubs"
+    " UNION"
+    " SELECT DISTINCT e.dst, b.distance + 1 FROM bfs b JOIN edges e ON e.src = b.vertex"
+    " WHERE e.dst NOT IN (SELECT vertex FROM recurring.bfs))"
+)
+_SEARCH_PREFIX = f"WITH RECURSIVE {_EDGES_SQL}, {_HUBS_SQL}, {_HUB_SEARCH_SQL}"
+
+OUT_DEGREE_SQL = f"WITH {_EDGES_SQL} SELECT src AS vertex, COUNT(*) AS out_degree FROM edges GROUP BY src"
+
+TOP_OUT_DEGREE_SQL = (
+    f"WITH {_EDGES_SQL} SELECT src AS vertex, COUNT(*) AS out_degree FROM edges "
+    "GROUP BY src ORDER BY out_degree DESC, vertex LIMIT 20"
+)
+
+DEGREE_DISTRIBUTION_SQL = (
+    f"WITH {_EDGES_SQL}, d AS (SELECT src, COUNT(*) AS out_degree FROM edges GROUP BY src) "
+    "SELECT out_degree, COUNT(*) AS sources FROM d GROUP BY out_degree"
+)
+
+OUT_DEGREE_BY_BATCH_SQL = (
+    "SELECT batch_no, src AS vertex, COUNT(*) AS out_degree FROM arcs "
+    "WHERE dst IS NOT NULL GROUP BY batch_no, src"
+)
+
+REPEATED_EDGES_SQL = (
+    f"WITH {_EDGES_SQL} SELECT src, dst, COUNT(*) AS copies FROM edges "
+    "GROUP BY src, dst HAVING COUNT(*) > 1"
+)
+
+SINK_VERTICES_SQL = (
+    f"WITH {_EDGES_SQL} SELECT DISTINCT dst AS vertex FROM edges "
+    "WHERE dst NOT IN (SELECT src FROM edges)"
+)
+
+GRAPH_PROFILE_SQL = (
+    f"WITH {_EDGES_SQL}, ids AS (SELECT src AS v FROM edges UNION SELECT dst FROM edges), "
+    "d AS (SELECT src, COUNT(*) AS n FROM edges GROUP BY src) SELECT "
+    "(SELECT COUNT(*) FROM edges) AS edges, "
+    "(SELECT COUNT(*) FROM arcs WHERE dst IS NULL) AS null_dst_rows, "
+    "(SELECT COUNT(*) FROM ids) AS vertices, "
+    "(SELECT COUNT(*) FROM d) AS sources, "
+    "(SELECT COUNT(*) FROM ids) - (SELECT COUNT(*) FROM d) AS sinks, "
+    "(SELECT COUNT(*) FROM edges WHERE src = dst) AS self_loops, "
+    "(SELECT COUNT(*) FROM edges) - (SELECT COUNT(*) FROM (SELECT DISTINCT src, dst FROM edges)) "
+    "AS duplicate_surplus, "
+    "(SELECT COALESCE(MAX(n), 0) FROM d) AS max_out_degree"
+)
+
+HUB_CUT_TIES_SQL = (
+    f"WITH {_EDGES_SQL}, {_HUBS_SQL}, "
+    "cut AS (SELECT MIN(d.out_degree) AS c FROM deg d JOIN hubs h USING (vertex)) "
+    "SELECT d.vertex, d.out_degree, d.vertex IN (SELECT vertex FROM hubs) AS selected "
+    "FROM deg d, cut WHERE d.out_degree = cut.c"
+)
+
+HUB_BFS_SQL = f"{_SEARCH_PREFIX} SELECT vertex, LEAST(distance, 100) AS distance FROM bfs"
+
+UNCAPPED_HUB_BFS_SQL = f"{_SEARCH_PREFIX} SELECT vertex, distance FROM bfs"
+
+DISTANCE_HISTOGRAM_SQL = (
+    f"{_SEARCH_PREFIX} SELECT LEAST(distance, 100) AS distance, COUNT(*) AS vertices "
+    "FROM bfs GROUP BY 1"
+)
+
+BOUNDED_HOP_REACH_SQL = f"{_SEARCH_PREFIX} SELECT vertex, distance FROM bfs WHERE distance <= 3"
+
+UNREACHED_SOURCES_SQL = (
+    f"{_SEARCH_PREFIX} SELECT vertex, out_degree FROM deg "
+    "WHERE vertex NOT IN (SELECT vertex FROM bfs)"
+)
+
+REACHED_DEGREE_PROFILE_SQL = (
+    f"{_SEARCH_PREFIX} SELECT LEAST(b.distance, 100) AS distance, COUNT(*) AS vertices, "
+    "COUNT(d.out_degree) AS sources, COALESCE(SUM(d.out_degree), 0) AS out_edges "
+    "FROM bfs b LEFT JOIN deg d USING (vertex) GROUP BY 1"
+)
