@@ -24,10 +24,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubgraph.operators import search
 from hubgraph.operators.search import (
-    LOCAL_FINISH_EDGES,
-    TAIL_FLOOR_EDGES,
-    TAIL_SHARE,
     _broadcast_limit,
     _clean_edges,
     _clean_seeds,
@@ -110,7 +108,9 @@ def _resume(spark, edges, seeds, run: _Run, stop_after_round):
             return None
     all_edges = run.read("edges/round=0", EDGE_SCHEMA)
     total = all_edges.count()
-    tail_limit = min(LOCAL_FINISH_EDGES, max(TAIL_FLOOR_EDGES, int(TAIL_SHARE * total)))
+    tail_limit = min(
+        search.LOCAL_FINISH_EDGES, max(search.TAIL_FLOOR_EDGES, int(search.TAIL_SHARE * total))
+    )
     cut = max(p for p in range(r + 1) if p == 0 or _cut_due(p))
     edge_df = run.read(f"edges/round={cut}", EDGE_SCHEMA)
     frontier = run.read(f"frontier/round={r}", FRONTIER_SCHEMA)
