@@ -200,13 +200,14 @@ def _search(
     pending: list[_Sized] = [frontier]
     base: list[_Sized] = []
     found_tail: DataFrame | None = None
+    visited: list[_Sized] = []
     tail_limit = 0
     if not shared_edges:
         share = max(TAIL_FLOOR_EDGES, int(TAIL_SHARE * edge_df.count()))
         tail_limit = min(local_finish_edges, share)
     r = 1
     while frontier.rows and (max_depth is None or r <= max_depth):
-        seen_parts = [s for _, s in found] if shared_edges else pending
+        seen_parts = visited + pending if shared_edges else pending
         new = _sized(
             _expand_round(
                 spark,
@@ -222,6 +223,11 @@ def _search(
             break
         found.append((r, new))
         pending.append(new)
+        if shared_edges and _cut_due(r):
+            # Shared edges are never pruned, so every round checks against all
+            # reached vertices: fold them into one frame now and then.
+            merged = _union([p.df.select(*keys, "vertex") for p in visited + pending])
+            visited, pending = [_sized(merged)], []
         if not shared_edges and _cut_due(r):
             kept = _kept_edges(
                 spark,
