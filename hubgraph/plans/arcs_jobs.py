@@ -457,3 +457,19 @@ REACHED_DEGREE_PROFILE_SQL = (
     "COUNT(d.out_degree) AS sources, COALESCE(SUM(d.out_degree), 0) AS out_edges "
     "FROM bfs b LEFT JOIN deg d USING (vertex) GROUP BY 1"
 )
+
+HUB_REACH_BY_K_SQL = (
+    f"WITH RECURSIVE {_EDGES_SQL}, "
+    "deg AS (SELECT src AS vertex, COUNT(*) AS out_degree FROM edges GROUP BY src), "
+    "ranked AS (SELECT vertex, ROW_NUMBER() OVER (ORDER BY out_degree DESC, vertex) AS rk FROM deg), "
+    "ks AS (SELECT unnest([1, 2, 5, 10, 20, 50]) AS k), "
+    "seeds AS (SELECT k, vertex FROM ks JOIN ranked ON rk <= k), "
+    "bfs(k, vertex, distance) USING KEY (k, vertex) AS ("
+    " SELECT k, vertex, 0 FROM seeds"
+    " UNION"
+    " SELECT DISTINCT b.k, e.dst, b.distance + 1 FROM bfs b JOIN edges e ON e.src = b.vertex"
+    " WHERE NOT EXISTS (SELECT 1 FROM recurring.bfs r WHERE r.k = b.k AND r.vertex = e.dst)) "
+    "SELECT CAST(k AS INT) AS k, COUNT(*) AS reached, CAST(MAX(distance) AS INT) AS max_distance, "
+    "(SELECT COUNT(*) FROM deg) - COUNT(*) FILTER (WHERE vertex IN (SELECT vertex FROM deg)) "
+    "AS unreached_sources FROM bfs GROUP BY k"
+)

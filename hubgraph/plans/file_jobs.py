@@ -315,3 +315,77 @@ def hub_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         .text(f"{run}/final")
     )
     return capped
+
+
+# -- reference SQL (DuckDB, over views named after the tables) ----------------
+
+# Each file line once, split at single spaces; valid when tokens 1 and 2 are
+# 64-bit integers written as an optional minus and ASCII digits.
+_VALID_EDGE_LINES_SQL = (
+    "lines AS (SELECT DISTINCT file_name, line_no, line FROM edge_lines), "
+    "tokens AS (SELECT file_name, line_no, string_split(line, ' ') AS t FROM lines), "
+    "valid AS (SELECT file_name, line_no, TRY_CAST(t[2] AS BIGINT) AS src, "
+    "TRY_CAST(t[3] AS BIGINT) AS dst FROM tokens WHERE len(t) >= 3 "
+    "AND regexp_full_match(t[2], '-?[0-9]+') AND regexp_full_match(t[3], '-?[0-9]+') "
+    "AND TRY_CAST(t[2] AS BIGINT) IS NOT NULL AND TRY_CAST(t[3] AS BIGINT) IS NOT NULL)"
+)
+_FILE_K_SQL = (
+    "CASE WHEN contains(file_name, 'case1') OR contains(file_name, 'edges.txt') THEN 2 "
+    "WHEN contains(file_name, 'case2') OR contains(file_name, 'case3') THEN 20 END"
+)
+
+READ_EDGE_LIST_SQL = f"WITH {_VALID_EDGE_LINES_SQL} SELECT file_name, line_no, src, dst FROM valid"
+
+FILE_OUT_DEGREE_SQL = (
+    f"WITH {_VALID_EDGE_LINES_SQL} SELECT file_name, src AS vertex, COUNT(*) AS out_degree "
+    "FROM valid GROUP BY file_name, src"
+)
+
+RANK_HUBS_JOB_SQL = (
+    f"WITH {_VALID_EDGE_LINES_SQL}, "
+    f"k AS (SELECT DISTINCT file_name, {_FILE_K_SQL} AS k FROM edge_lines), "
+    "deg AS (SELECT file_name, src AS vertex, COUNT(*) AS out_degree FROM valid GROUP BY file_name, src), "
+    "ranked AS (SELECT file_name, vertex, out_degree, ROW_NUMBER() OVER "
+    "(PARTITION BY file_name ORDER BY out_degree DESC, vertex) AS rank FROM deg) "
+    "SELECT file_name, CAST(rank AS INT) AS rank, vertex, out_degree FROM ranked JOIN k USING (file_name) "
+    "WHERE k.k IS NOT NULL AND rank <= k.k"
+)
+
+EDGE_FILE_REPORT_SQL = (
+    f"WITH {_VALID_EDGE_LINES_SQL}, "
+    "f AS (SELECT file_name, COUNT(*) AS rows, COUNT(DISTINCT line_no) AS lines FROM edge_lines "
+    "GROUP BY file_name), "
+    "v AS (SELECT file_name, COUNT(*) AS valid, COUNT(DISTINCT src) AS sources FROM valid GROUP BY file_name), "
+    "m AS (SELECT file_name, MAX(n) AS max_out_degree FROM "
+    "(SELECT file_name, src, COUNT(*) AS n FROM valid GROUP BY file_name, src) GROUP BY file_name) "
+    f"SELECT file_name, {_FILE_K_SQL} AS k, rows, lines, rows - lines AS repeated, "
+    "COALESCE(valid, 0) AS valid, lines - COALESCE(valid, 0) AS malformed, COALESCE(sources, 0) AS sources, "
+    "COALESCE(max_out_degree, 0) AS max_out_degree "
+    "FROM f LEFT JOIN v USING (file_name) LEFT JOIN m USING (file_name)"
+)
+
+# Saved hub lists: valid tab-separated lines of 'outputOD-<file>-Final/part-r-00000'.
+_SAVED_HUBS_SQL = (
+    "vlines AS (SELECT DISTINCT file_name, line_no, line FROM value_lines), "
+    "vtokens AS (SELECT file_name, line_no, string_split(line, chr(9)) AS t FROM vlines), "
+    "vvalid AS (SELECT file_name AS saved, line_no, TRY_CAST(t[1] AS BIGINT) AS vertex, "
+    "TRY_CAST(t[2] AS BIGINT) AS value FROM vtokens WHERE len(t) >= 2 "
+    "AND regexp_full_match(t[1], '-?[0-9]+') AND regexp_full_match(t[2], '-?[0-9]+') "
+    "AND TRY_CAST(t[1] AS BIGINT) IS NOT NULL AND TRY_CAST(t[2] AS BIGINT) IS NOT NULL), "
+    f"files AS (SELECT DISTINCT file_name FROM edge_lines WHERE ({_FILE_K_SQL}) IS NOT NULL), "
+    "hub_lists AS (SELECT f.file_name, s.line_no, s.vertex, s.value FROM files f JOIN vvalid s "
+    "ON s.saved = 'outputOD-' || f.file_name || '-Final/part-r-00000')"
+)
+
+HUB_SEARCH_JOB_SQL = (
+    f"WITH RECURSIVE {_VALID_EDGE_LINES_SQL}, {_SAVED_HUBS_SQL}, "
+    "seeds AS (SELECT DISTINCT file_name, vertex FROM hub_lists), "
+    "edges AS (SELECT v.file_name, v.src, v.dst FROM valid v WHERE v.file_name IN (SELECT file_name FROM seeds)), "
+    "bfs(file_name, vertex, distance) USING KEY (file_name, vertex) AS ("
+    " SELECT file_name, vertex, 0 FROM seeds"
+    " UNION"
+    " SELECT DISTINCT b.file_name, e.dst, b.distance + 1 FROM bfs b"
+    " JOIN edges e ON e.file_name = b.file_name AND e.src = b.vertex"
+    " WHERE NOT EXISTS (SELECT 1 FROM recurring.bfs r WHERE r.file_name = b.file_name AND r.vertex = e.dst)) "
+    "SELECT file_name, vertex, LEAST(distance, 100) AS distance FROM bfs"
+)

@@ -51,3 +51,17 @@ def odd_tables_dir():
 @pytest.fixture()
 def tmp_out(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def duckdb_rows():
+    """Sorted result rows of DuckDB SQL over the tables of one folder."""
+    import duckdb
+
+    def run(tables_dir: str, sql: str) -> list[tuple]:
+        con = duckdb.connect()
+        for name in ("arcs", "edge_lines", "value_lines", "seed_lists"):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{os.path.join(tables_dir, name)}.parquet'")
+        return sorted(tuple(r) for r in con.execute(sql).fetchall())
+
+    return run

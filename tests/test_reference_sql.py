@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 
 from hubgraph.plans import arcs_jobs
@@ -27,17 +26,10 @@ CASES = {
 }
 
 
-def _duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
-    con = duckdb.connect()
-    for name in ("arcs", "edge_lines", "value_lines", "seed_lists"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{os.path.join(tables_dir, name)}.parquet'")
-    return sorted(tuple(r) for r in con.execute(sql).fetchall())
-
-
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_reference_sql(spark, duckdb_rows, name, scale):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     job, sql = CASES[name]
     got = sorted(tuple(r) for r in job(spark, tables_dir).collect())
-    assert got == _duckdb_rows(tables_dir, sql)
+    assert got == duckdb_rows(tables_dir, sql)
