@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubgraph.operators import degree as deg
+from hubgraph.operators.hub_history import hub_changes
 from hubgraph.operators import sketches
 from hubgraph.operators import traversal as trav
 from hubgraph.operators.numbering import number_file_lines, number_sorted_rows
@@ -370,6 +371,12 @@ def approx_hub_coverage_share(spark: SparkSession, tables_dir: str) -> DataFrame
     return row.select((F.col("reached") / F.col("vertices")).alias("reached_share"))
 
 
+def hub_changes_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After each load batch, the vertices entering or leaving the top 20 sources so far."""
+    arcs = read_table(spark, tables_dir, "arcs").where(F.col("dst").isNotNull())
+    return hub_changes(arcs.select("batch_no", "src"), HUB_COUNT)
+
+
 # -- reference SQL (DuckDB, over views named after the tables) ----------------
 
 _EDGES_SQL = "edges AS (SELECT src, dst FROM arcs WHERE dst IS NOT NULL)"
@@ -473,3 +480,20 @@ HUB_REACH_BY_K_SQL = (
     "(SELECT COUNT(*) FROM deg) - COUNT(*) FILTER (WHERE vertex IN (SELECT vertex FROM deg)) "
     "AS unreached_sources FROM bfs GROUP BY k"
 )
+
+# Brute force: the top 20 recounted from scratch for every present batch.
+HUB_CHANGES_BY_BATCH_SQL = (
+    "WITH e AS (SELECT batch_no, src FROM arcs WHERE dst IS NOT NULL), "
+    "b AS (SELECT DISTINCT batch_no FROM e), "
+    "per AS (SELECT batch_no, src, COUNT(*) AS c FROM e GROUP BY batch_no, src), "
+    "cum AS (SELECT b.batch_no, p.src AS vertex, SUM(p.c) AS d FROM b JOIN per p ON p.batch_no <= b.batch_no "
+    "GROUP BY b.batch_no, p.src), "
+    "ranked AS (SELECT batch_no, vertex, ROW_NUMBER() OVER (PARTITION BY batch_no ORDER BY d DESC, vertex) AS rk "
+    "FROM cum), "
+    "hubs AS (SELECT batch_no, vertex FROM ranked WHERE rk <= 20), "
+    "prev AS (SELECT batch_no, LAG(batch_no) OVER (ORDER BY batch_no) AS pb FROM b), "
+    "cur AS (SELECT p.batch_no, h.vertex FROM prev p JOIN hubs h USING (batch_no)), "
+    "old AS (SELECT p.batch_no, h.vertex FROM prev p JOIN hubs h ON h.batch_no = p.pb) "
+    "SELECT CAST(batch_no AS INT), vertex, 'enter' AS change FROM (SELECT * FROM cur EXCEPT SELECT * FROM old) "
+    "UNION ALL SELECT CAST(batch_no AS INT), vertex, 'leave' FROM (SELECT * FROM old EXCEPT SELECT * FROM cur)"
+)

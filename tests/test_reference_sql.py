@@ -23,6 +23,7 @@ CASES = {
     "bounded_hop_reach": (arcs_jobs.bounded_hop_reach, arcs_jobs.BOUNDED_HOP_REACH_SQL),
     "unreached_sources": (arcs_jobs.unreached_sources, arcs_jobs.UNREACHED_SOURCES_SQL),
     "reached_degree_profile": (arcs_jobs.reached_degree_profile, arcs_jobs.REACHED_DEGREE_PROFILE_SQL),
+    "hub_changes_by_batch": (arcs_jobs.hub_changes_by_batch, arcs_jobs.HUB_CHANGES_BY_BATCH_SQL),
 }
 
 
