@@ -113,43 +113,39 @@ def file_out_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edge_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per edge file: its k, row and line counts, valid and malformed lines, sources, top degree."""
+    """Per edge file: its k, row and line counts, valid and malformed lines, sources, top degree.
+
+    One scan and one shuffle by line: each file line is counted with its
+    copies, parsed once, and both per-file summaries come from that.
+    """
     raw = read_table(spark, tables_dir, "edge_lines").select("file_name", "line_no", "line")
-    rows = raw.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
-    lines = parse_edge_lines(dedupe_lines(raw), "drop").select("file_name", "src")
-    counts = (
-        dedupe_lines(raw)
-        .withColumn("_bad", malformed_flag())
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("lines"), F.count_if("_bad").alias("malformed"))
+    per_line = raw.groupBy("file_name", "line_no").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("line").alias("line")
+    )
+    src, dst = edge_src_dst(F.col("line"))
+    parsed = per_line.select(
+        "file_name", "copies", src.alias("src"), (src.isNotNull() & dst.isNotNull()).alias("_ok")
+    )
+    counts = parsed.groupBy("file_name").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("lines"), F.count_if("_ok").alias("valid")
     )
-    per_src = lines.groupBy("file_name", "src").agg(F.count(F.lit(1)).alias("d"))
+    per_src = parsed.where("_ok").groupBy("file_name", "src").agg(F.count(F.lit(1)).alias("d"))
     sources = per_src.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("sources"), F.max("d").alias("max_out_degree")
     )
-    return (
-        rows.join(counts, "file_name")
-        .join(sources, "file_name", "left")
-        .select(
-            "file_name",
-            k_from_file_name(F.col("file_name")).alias("k"),
-            F.col("rows").cast("bigint"),
-            F.col("lines").cast("bigint"),
-            (F.col("rows") - F.col("lines")).cast("bigint").alias("repeated"),
-            (F.col("lines") - F.col("malformed")).cast("bigint").alias("valid"),
-            F.col("malformed").cast("bigint"),
-            F.coalesce(F.col("sources"), F.lit(0)).cast("bigint").alias("sources"),
-            F.coalesce(F.col("max_out_degree"), F.lit(0)).cast("bigint").alias("max_out_degree"),
-        )
+    return counts.join(sources, "file_name", "left").select(
+        "file_name",
+        k_from_file_name(F.col("file_name")).alias("k"),
+        F.col("rows").cast("bigint"),
+        F.col("lines").cast("bigint"),
+        (F.col("rows") - F.col("lines")).cast("bigint").alias("repeated"),
+        F.col("valid").cast("bigint"),
+        (F.col("lines") - F.col("valid")).cast("bigint").alias("malformed"),
+        F.coalesce(F.col("sources"), F.lit(0)).cast("bigint").alias("sources"),
+        F.coalesce(F.col("max_out_degree"), F.lit(0)).cast("bigint").alias("max_out_degree"),
     )
 
 
-def malformed_flag():
-    """True for an edge line whose token 1 or 2 is not a 64-bit integer."""
-    src, dst = edge_src_dst(F.col("line"))
-    return src.isNull() | dst.isNull()
-
-
 # -- the ranking program --------------------------------------------------------
 
 
