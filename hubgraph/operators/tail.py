@@ -21,12 +21,14 @@ def finish_levels(
     first_round: int,
     last_round: int | None,
     label: str | None,
+    seen=None,
 ) -> pd.DataFrame:
     """Level-by-level search over one key's kept edges from its frontier.
 
-    The kept edges never lead back to a vertex reached before the frontier, so
-    only vertices found here are checked. Returns ``vertex, [label], distance``
-    for the vertices first reached in round ``first_round`` or later.
+    Kept edges never lead back to a vertex reached before the frontier; edges
+    that may do so come with ``seen``, the vertices already reached. Returns
+    ``vertex, [label], distance`` for the vertices first reached in round
+    ``first_round`` or later.
     """
     columns = ["vertex", *([label] if label else []), "distance"]
     if edges.empty or frontier.empty:
@@ -36,7 +38,7 @@ def finish_levels(
     dst = edges["dst"].to_numpy()[order]
     front = frontier["vertex"].to_numpy()
     tags = frontier[label].to_numpy() if label else None
-    seen = np.empty(0, dtype=np.int64)
+    seen = np.unique(np.asarray(seen if seen is not None else [], dtype=np.int64))
     found = []
     r = first_round
     while front.size and (last_round is None or r <= last_round):
