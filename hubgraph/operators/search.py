@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-import pandas as pd
 from pyspark import cloudpickle
 
 from hubgraph.operators import tail
@@ -202,8 +201,10 @@ def _search(
     base: list[_Sized] = []
     found_tail: DataFrame | None = None
     visited: list[_Sized] = []
-    share = max(TAIL_FLOOR_EDGES, int(TAIL_SHARE * edge_df.count()))
-    tail_limit = min(local_finish_edges, share)
+    tail_limit = 0
+    if not shared_edges:
+        share = max(TAIL_FLOOR_EDGES, int(TAIL_SHARE * edge_df.count()))
+        tail_limit = min(local_finish_edges, share)
     r = 1
     while frontier.rows and (max_depth is None or r <= max_depth):
         seen_parts = visited + pending if shared_edges else pending
@@ -227,12 +228,6 @@ def _search(
             # reached vertices: fold them into one frame now and then.
             merged = _union([p.df.select(*keys, "vertex") for p in visited + pending])
             visited, pending = [_sized(merged)], []
-            if new.rows <= tail_limit:
-                found_tail = _finish_shared(
-                    spark, edge_df, new.df, visited[0].df, keys, label, r + 1, max_depth, tail_limit
-                )
-                if found_tail is not None:
-                    break
         if not shared_edges and _cut_due(r):
             kept = _kept_edges(
                 spark,
@@ -364,69 +359,3 @@ def _finish_in_tasks(
         .applyInPandas(finish, schema)
         .drop(*([] if keys else ["_all"]))
     )
-
-
-def _finish_shared(
-    spark: SparkSession,
-    edges: DataFrame,
-    frontier: DataFrame,
-    visited: DataFrame,
-    keys: list[str],
-    label: str | None,
-    first_round: int,
-    last_round: int | None,
-    limit: int,
-) -> DataFrame | None:
-    """The rest of every key's search over shared edges, once what is left is small.
-
-    All keys can only still use edges leaving vertices reachable from their
-    frontiers, so one key-less search from the frontier vertices finds that
-    part of the graph. When it and the reached vertices inside it fit
-    ``limit`` rows, one task finishes every key's search over it; otherwise
-    None, and the rounds go on.
-    """
-    start = frontier.select("vertex").distinct()
-    ahead = _search(edges, start, [], None, None, False, False, limit).select("vertex")
-    part = edges.join(ahead.withColumnRenamed("vertex", "src"), "src", "left_semi").checkpoint()
-    if part.count() > limit:
-        return None
-    seen = visited.join(ahead, "vertex", "left_semi").checkpoint()
-    if seen.count() + frontier.count() > limit:
-        return None
-    label_col = [F.col(label)] if label else []
-    no_label = [F.lit(None).cast("bigint").alias(label)] if label else []
-    side = frontier.select(*keys, "vertex", *label_col, F.lit(True).alias("_front")).unionByName(
-        seen.select(*keys, "vertex", *no_label, F.lit(False).alias("_front"))
-    )
-    out_fields = [
-        *[f for f in frontier.schema.fields if f.name in keys],
-        T.StructField("vertex", T.LongType()),
-        *([T.StructField(label, T.LongType())] if label else []),
-        T.StructField("distance", T.IntegerType()),
-    ]
-    names = [f.name for f in out_fields]
-
-    def finish(_, edge_rows, key_rows):
-        parts = []
-        for key, rows in key_rows.groupby(keys, dropna=False, sort=False):
-            key = key if isinstance(key, tuple) else (key,)
-            front = rows[rows["_front"]]
-            out = tail.finish_levels(
-                edge_rows, front, first_round, last_round, label, seen=rows["vertex"].to_numpy()
-            )
-            for name, value in zip(keys, key):
-                out[name] = value
-            parts.append(out)
-        if not parts:
-            return pd.DataFrame({n: [] for n in names})
-        out = pd.concat(parts, ignore_index=True)
-        out["distance"] = out["distance"].astype("int32")
-        return out[names]
-
-    cloudpickle.register_pickle_by_value(tail)
-    return (
-        part.withColumn("_all", F.lit(0))
-        .groupBy("_all")
-        .cogroup(side.withColumn("_all", F.lit(0)).groupBy("_all"))
-        .applyInPandas(finish, T.StructType(out_fields))
-    )
