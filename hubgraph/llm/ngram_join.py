@@ -238,32 +238,55 @@ def _product_pairs(texts: DataFrame, sets: DataFrame, linked: DataFrame, common:
     return product.where(F.col("shared") >= needed - outside).select("a", "b")
 
 
-def near_duplicate_components(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
+def _text_components(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text_key, n_shingles, part)`` for every row; texts connected by links share a part.
 
-    ``component_id`` is the smallest id reachable over links between similar texts.
+    ``part`` is null where a text has no n-grams.
     """
     texts = _texts(docs)
     rows = _stored(
         texts.mapInArrow(_profiles, "doc_id long, text_key long, size long, set_id long, sketch array<long>, counts array<long>"), "text-profiles"
     )
     profiles = rows.where("size is not null")
-    common = (
+    listed = (
         rows.where("size is null").select(F.explode(F.arrays_zip("sketch", "counts")).alias("c")).groupBy("c.sketch")
         .agg(F.sum("c.counts").alias("n")).where(F.col("n") >= COMMON_DOCS).orderBy(F.desc("n"), "sketch").limit(MAX_COMMON).toPandas()
     )
-    common = np.sort(common["sketch"].to_numpy(np.int64).view(np.uint64))
-    sets = _stored(profiles.where("size > 0").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("size").alias("size"), F.first("sketch").alias("sketch")), "distinct-sets")
+    common = np.sort(listed["sketch"].to_numpy(np.int64).view(np.uint64))
+    sets = profiles.where("size > 0").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
+    sets = _stored(sets, "distinct-sets")
     links = _stored(_similar(texts, sets, _leader_pairs(sets)), "leader-links")
-    linked = connected_components(links)
-    more = _stored(_product_pairs(texts, sets, linked, common), "product-pairs")
-    links = links.unionByName(_similar(texts, sets, more))
-    names = connected_components(links)
-    named = profiles.join(names, profiles["set_id"] == names["id"], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.coalesce("component", "set_id")).alias("part")
+    candidates = _stored(_product_pairs(texts, sets, connected_components(links), common), "product-pairs")
+    names = connected_components(links.unionByName(_similar(texts, sets, candidates)))
+    return profiles.join(names, profiles["set_id"] == names["id"], "left").select(
+        "doc_id", "text_key", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.coalesce("component", "set_id")).alias("part")
     )
+
+
+def near_duplicate_components(docs: DataFrame) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
+
+    ``component_id`` is the smallest id reachable over links between similar texts.
+    """
+    named = _text_components(docs)
     lowest = named.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("lowest"))
-    return named.join(lowest, "part", "left").select("doc_id", "n_shingles", F.when(F.col("part").isNull(), F.col("doc_id")).otherwise(F.col("lowest")).alias("component_id"))
+    component = F.when(F.col("part").isNull(), F.col("doc_id")).otherwise(F.col("lowest"))
+    return named.join(lowest, "part", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each group of similar texts, the one with the smallest id, with all its columns.
+
+    Rows without any word are kept.
+    """
+    named = _text_components(docs).where("part is not null")
+    first = named.groupBy("part").agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
+    kept = first.select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key"))
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_key") == F.col("_kept_key"))
+    chosen = keyed.where(~wordless).join(kept, same, "left_semi").dropDuplicates(["doc_id", "_key"])
+    return chosen.unionByName(keyed.where(wordless)).drop("_key")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
