@@ -25,6 +25,7 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,15 +129,14 @@ def _terms(text: str | None) -> set[str]:
     return words | {w[:n] + "*" for w in words for n in STEM_LENGTHS if len(w) >= n}
 
 
-def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = {0: Counter(), 1: Counter()}
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-            counts[toxic].update(_terms(text))
-    seen = [t for t in counts[1] if t]
-    yield pd.DataFrame({"term": seen, "toxic_docs": [counts[1][t] for t in seen], "clean_docs": 0})
-    clean = list(counts[0])
-    yield pd.DataFrame({"term": clean, "toxic_docs": 0, "clean_docs": [counts[0][t] for t in clean]})
+        counts = Counter(), Counter()
+        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
+            counts[toxic > 0].update(_terms(text))
+        terms = list(counts[0] | counts[1])
+        columns = [pa.array(terms, pa.string()), *(pa.array([c[t] for t in terms], pa.int64()) for c in reversed(counts))]
+        yield pa.RecordBatch.from_arrays(columns, ["term", "toxic_docs", "clean_docs"])
 
 
 def _fingerprint(texts: pd.Series) -> pd.Series:
@@ -189,7 +189,7 @@ def fit_grammar(
         return grammar
     odds = F.log((F.col("t") + 0.5) / (toxic_n + 1)) - F.log((F.col("c") + 0.5) / (clean_n + 1))
     learned = (
-        sample.mapInPandas(_count_terms, "term string, toxic_docs long, clean_docs long")
+        sample.mapInArrow(_count_terms, "term string, toxic_docs long, clean_docs long")
         .groupBy("term").agg(F.sum("toxic_docs").alias("t"), F.sum("clean_docs").alias("c"))
         .withColumn("odds", odds)
         .where(((F.col("t") >= max(min_docs, min_share * toxic_n)) & (F.col("odds") >= math.log(min_ratio))) | (F.col("term").isin(INSULTS) & (F.col("c") > 0)))
@@ -199,12 +199,13 @@ def fit_grammar(
         known, term = (grammar.stems, row["term"][:-1]) if row["term"].endswith("*") else (grammar.words, row["term"])
         known[term] = max(0.0, row["odds"])
 
-    def featurise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [grammar.features(t) for t in batch["text"]]
-            yield pd.DataFrame(rows, columns=["total", "top"]).assign(toxic=batch["toxic"].to_numpy())
+            rows = [grammar.features(t) for t in batch["text"].to_pylist()]
+            columns = [pa.array([r[i] for r in rows], pa.float64()) for i in range(2)]
+            yield pa.RecordBatch.from_arrays([*columns, batch["toxic"]], ["total", "top", "toxic"])
 
-    scored = sample.mapInPandas(featurise, "total double, top double, toxic int").toPandas()
+    scored = sample.mapInArrow(featurise, "total double, top double, toxic int").toPandas()
     grammar.curve = fit_curve(scored[["total", "top"]].to_numpy(), scored["toxic"].to_numpy())
     return grammar
 
