@@ -1,7 +1,8 @@
-"""Connected components of an undirected graph held as an edge table."""
+"""Connected components of an undirected graph, as an edge table or a small matrix."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +34,14 @@ def _hang(edges: DataFrame) -> DataFrame:
 
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def link_labels(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix the first row of its component."""
+    labels = np.arange(len(linked))
+    while True:
+        lowest = np.minimum(labels, np.where(linked, labels, len(linked)).min(axis=1))
+        lowest = lowest[lowest]
+        if (lowest == labels).all():
+            return labels
+        labels = lowest

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubgraph.llm.components import connected_components
+from hubgraph.llm.components import connected_components, link_labels
 from hubgraph.session import scratch_dir
 from hubgraph.sources.tables import read_table
 
@@ -71,17 +71,6 @@ def _matrix(column: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
 
 
-def _labels(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric link matrix the first row of its component."""
-    labels = np.arange(len(linked))
-    while True:
-        lowest = np.minimum(labels, np.where(linked, labels, len(linked)).min(axis=1))
-        lowest = lowest[lowest]
-        if (lowest == labels).all():
-            return labels
-        labels = lowest
-
-
 def _compare(table: pa.Table) -> pa.Table:
     """Links found in a group of cells: new ones per vector, and the component label in each cell."""
     ids, copies, cell, at, side = (table[c].to_numpy() for c in ("id", "copies", "cell", "at", "side"))
@@ -100,7 +89,7 @@ def _compare(table: pa.Table) -> pa.Table:
             new &= side[rows][:, None] != side[rows]
         out["id"].append(ids[rows])
         out["links"].append(new @ copies[rows])
-        out["label"].append(ids[rows][_labels(linked)])
+        out["label"].append(ids[rows][link_labels(linked)])
     return pa.table({k: np.concatenate(v) if v else np.empty(0, np.int64) for k, v in out.items()})
 
 

@@ -7,9 +7,10 @@ their sizes. Pairs whose accumulated overlap stays below that bound are discarde
 rest are checked on their full sets, so no link is lost and none is false.
 
 Two things keep hot groups from blowing up the product. N-grams that many documents
-share come last in the global order, so they rarely enter a prefix. And near copies are
-first linked to one leader per group, found by min-hashes and checked on full sets; the
-product then pairs only documents that aren't connected yet.
+share come last in the global order, so they rarely enter a prefix. And documents that
+resemble one leader by their min-hashes are first gathered in clusters and compared there
+on full sets, in blocks of bounded size that return component labels, not pairs. The
+product then pairs only documents of different clusters.
 
 N-grams and sets are identified by 64-bit hashes. A text shorter than n words counts as
 one n-gram; null, empty and blank texts have none and link with nothing. Repeated rows
@@ -26,16 +27,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubgraph.llm.components import connected_components
+from hubgraph.llm.components import connected_components, link_labels
 from hubgraph.session import scratch_dir
 from hubgraph.sources.tables import read_table
 
 WORDS, PERCENT = 5, 75
-SKETCH, LEADER_KEYS, LIKELY = 16, 4, 9
+SKETCH, LEADER_KEYS, ALIKE = 16, 16, 4
 #: N-grams in this many documents come last in the global order; at most so many of them are listed.
 COMMON_DOCS, MAX_COMMON = 40, 250_000
+#: Documents of a cluster compared at once; an n-gram in up to FEW of them is counted pair by pair.
+CLUSTER_BLOCK, FEW = 512, 6
 #: Matrix entries in a block, and pairs held at once.
-BLOCK_ENTRIES, PAIR_CHUNK = 1_000_000, 4_000_000
+BLOCK_ENTRIES, PAIR_CHUNK = 1_000_000, 1_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -114,20 +117,21 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _similar(texts: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of set ids that are similar enough, by their full sets."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = _stored(profiles.join(ends, "set_id").groupBy("set_id").agg(F.min("text_key").alias("text_key")), "candidate-sets")
+def _full_sets(texts: DataFrame, profiles: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(set_id, grams)`` for the set ids in ``wanted``."""
+    chosen = _stored(profiles.join(wanted, "set_id").select("set_id", "text_key"), "wanted-sets")
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"set_id": batch["set_id"], "grams": _lists([ngram_hashes(t) for t in batch["text"].to_pylist()])})
 
-    sets = (
-        texts.select("text_key", "text").join(wanted, "text_key").select("set_id", "text")
-        .mapInArrow(full_sets, "set_id long, grams array<long>").dropDuplicates(["set_id"])
-    )
-    sets = _stored(sets, "full-sets")
+    found = texts.select("text_key", "text").join(chosen, "text_key").select("set_id", "text").mapInArrow(full, "set_id long, grams array<long>")
+    return _stored(found.dropDuplicates(["set_id"]), "full-sets")
+
+
+def _similar(texts: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` of set ids that are similar enough, by their full sets."""
+    sets = _full_sets(texts, profiles, pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
     both = (
         pairs.join(sets.select(F.col("set_id").alias("a"), F.col("grams").alias("left")), "a")
         .join(sets.select(F.col("set_id").alias("b"), F.col("grams").alias("right")), "b")
@@ -136,13 +140,90 @@ def _similar(texts: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataFra
     return both.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * PERCENT).select("a", "b")
 
 
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """The sizes of all pairwise intersections, as the product of the incidence matrix with its transpose."""
+    n = len(sets)
+    gram, owner = np.concatenate(sets), np.repeat(np.arange(n), [len(s) for s in sets])
+    order = np.argsort(gram, kind="stable")
+    gram, owner = gram[order], owner[order]
+    starts = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
+    holders = np.diff(np.r_[starts, len(gram)])
+    product = np.zeros((n, n), np.float32)
+    for m in range(2, FEW + 1):
+        rows = owner[starts[holders == m][:, None] + np.arange(m)]
+        for i in range(m):
+            for j in range(m):
+                if i != j:
+                    product += np.bincount(rows[:, i] * n + rows[:, j], minlength=n * n).reshape(n, n)
+    many = np.flatnonzero(holders > FEW)
+    for at in range(0, len(many), 2048):
+        chunk = many[at : at + 2048]
+        matrix = np.zeros((n, len(chunk)), np.float32)
+        for column, k in enumerate(chunk):
+            matrix[owner[starts[k] : starts[k] + holders[k]], column] = 1
+        product += matrix @ matrix.T
+    return product
+
+
+def _compare_clusters(table: pa.Table) -> pa.Table:
+    """In each cell of a group, the first document that every linked one is connected with."""
+    ids, cells = table["set_id"].to_numpy(), table["cell"].to_numpy()
+    grams = table["grams"].combine_chunks()
+    values, ends = grams.values.to_numpy(), grams.offsets.to_numpy()
+    order = np.lexsort((ids, cells))
+    out = [[np.empty(0, np.int64)], [np.empty(0, np.int64)]]
+    for rows in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
+        shared = overlaps([values[ends[r] : ends[r + 1]] for r in rows])
+        sizes = (ends[rows + 1] - ends[rows]).astype(np.int64)
+        linked = shared * 100 >= PERCENT * (sizes[:, None] + sizes - shared)
+        np.fill_diagonal(linked, False)
+        labels = link_labels(linked)
+        joined = labels != np.arange(len(rows))
+        out[0].append(ids[rows][joined])
+        out[1].append(ids[rows][labels[joined]])
+    return pa.table({"a": np.concatenate(out[0]), "b": np.concatenate(out[1])})
+
+
+def _cluster_links(texts: DataFrame, sets: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that connect all similar documents of each cluster, by their full sets."""
+    members = clusters.select(F.col("id").alias("set_id"), "component")
+    sizes = members.groupBy("component").agg(F.count("*").alias("members"))
+    full = _full_sets(texts, sets, members.select("set_id"))
+    blocks = F.ceil(F.col("members") / CLUSTER_BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    # Every block of a cluster meets every other one in a cell of its own.
+    paired = (
+        members.join(sizes, "component").withColumn("blocks", blocks).withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where((F.col("own") != F.col("other")) | (F.col("blocks") == 1))
+        .select("set_id", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+    )
+    paired = _stored(paired, "cluster-cells")
+    groups = max(4 * texts.sparkSession.sparkContext.defaultParallelism, paired.count() // (4 * CLUSTER_BLOCK) + 1)
+    return (
+        paired.join(full, "set_id").withColumn("group", F.pmod("cell", F.lit(groups)))
+        .groupBy("group").applyInArrow(_compare_clusters, "a long, b long").distinct()
+    )
+
+
 def _leader_pairs(sets: DataFrame) -> DataFrame:
-    """Each set with the smallest set id that shares one of its first min-hashes, if their sketches mostly agree."""
-    keys = sets.select("set_id", "sketch", F.posexplode(F.slice("sketch", 1, LEADER_KEYS)).alias("at", "key"))
-    leaders = keys.groupBy("at", "key").agg(F.min(F.struct("set_id", "sketch")).alias("leader"), F.count("*").alias("n")).where("n > 1")
+    """Each set with the most central set that shares one of its first min-hashes, if their sketches are alike.
+
+    Copies of one text often differ more from each other than from that text, whose
+    min-hashes most of them share. So the set with the most common min-hashes leads.
+    """
+    keys = sets.select("set_id", F.posexplode("sketch").alias("at", "key"))
+    shared = _stored(keys.groupBy("at", "key").agg(F.count("*").alias("n")).where("n > 1"), "shared-hashes")
+    central = keys.join(shared, ["at", "key"]).groupBy("set_id").agg(F.sum("n").alias("weight"))
+    central = _stored(sets.join(central, "set_id").select("set_id", "weight", "sketch"), "central-sets")
+    members = central.select("set_id", "sketch", F.posexplode(F.slice("sketch", 1, LEADER_KEYS)).alias("at", "key"))
+    leaders = (
+        central.select("set_id", "weight", "sketch", F.posexplode(F.slice("sketch", 1, LEADER_KEYS)).alias("at", "key"))
+        .groupBy("at", "key").agg(F.max(F.struct("weight", "set_id", "sketch")).alias("leader"), F.count("*").alias("n")).where("n > 1")
+    )
     agree = F.size(F.filter(F.zip_with("sketch", "leader.sketch", lambda x, y: x == y), lambda same: same))
     return (
-        keys.join(leaders, ["at", "key"]).where((F.col("set_id") != F.col("leader.set_id")) & (agree >= LIKELY))
+        members.join(leaders, ["at", "key"]).where((F.col("set_id") != F.col("leader.set_id")) & (agree >= ALIKE))
         .select(F.col("set_id").alias("a"), F.col("leader.set_id").alias("b")).distinct()
     )
 
@@ -220,12 +301,12 @@ def _block_product(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids[left], "b": ids[right], "size_a": size[left], "size_b": size[right], "shared": counts})
 
 
-def _product_pairs(texts: DataFrame, sets: DataFrame, linked: DataFrame, common: np.ndarray) -> DataFrame:
-    """Pairs of sets not yet connected whose prefix overlap reaches the bound their sizes set."""
+def _product_pairs(texts: DataFrame, sets: DataFrame, clusters: DataFrame, common: np.ndarray) -> DataFrame:
+    """Pairs of sets from different clusters whose prefix overlap reaches the bound their sizes set."""
     spark = texts.sparkSession
     entries = sets.agg(F.sum(prefix_length(F.col("size")))).first()[0] or 0
     blocks = max(2 * spark.sparkContext.defaultParallelism, int(entries) // BLOCK_ENTRIES + 1)
-    parts = _stored(sets.join(linked, sets["set_id"] == linked["id"]).select("text_key", "component"), "linked-texts")
+    parts = _stored(sets.join(clusters, sets["set_id"] == clusters["id"]).select("text_key", "component"), "clustered-texts")
     matrix = texts.where("text is not null").join(parts, "text_key", "left").select("text", "component")
     lists = ", ".join(f"{k} array<long>" for k in ("grams", "runs", "set_id", "part", "size"))
     product = (
@@ -255,8 +336,9 @@ def _text_components(docs: DataFrame) -> DataFrame:
     common = np.sort(listed["sketch"].to_numpy(np.int64).view(np.uint64))
     sets = profiles.where("size > 0").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     sets = _stored(sets, "distinct-sets")
-    links = _stored(_similar(texts, sets, _leader_pairs(sets)), "leader-links")
-    candidates = _stored(_product_pairs(texts, sets, connected_components(links), common), "product-pairs")
+    clusters = _stored(connected_components(_leader_pairs(sets)), "clusters")
+    links = _stored(_cluster_links(texts, sets, clusters), "cluster-links")
+    candidates = _stored(_product_pairs(texts, sets, clusters, common), "product-pairs")
     names = connected_components(links.unionByName(_similar(texts, sets, candidates)))
     return profiles.join(names, profiles["set_id"] == names["id"], "left").select(
         "doc_id", "text_key", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.coalesce("component", "set_id")).alias("part")
