@@ -2,9 +2,9 @@
 
 The documents-by-n-grams incidence matrix is multiplied by its transpose in blocks of
 n-grams. Only a prefix of each document's n-grams, in one global order, enters the
-product: two documents similar enough must share part of it, and how much follows from
-their sizes. Pairs whose accumulated overlap stays below that bound are discarded; the
-rest are checked on their full sets, so no link is lost and none is false.
+product: two documents similar enough must share an n-gram within a part of it that
+follows from their sizes. Pairs without overlap inside that bound are discarded; the rest
+are checked on their full sets, so no link is lost and none is false.
 
 Two things keep hot groups from blowing up the product. N-grams that many documents
 share come last in the global order, so they rarely enter a prefix. And documents that
@@ -37,6 +37,8 @@ SKETCH, LEADER_KEYS, ALIKE = 16, 16, 4
 COMMON_DOCS, MAX_COMMON = 40, 250_000
 #: Documents of a cluster compared at once; an n-gram in up to FEW of them is counted pair by pair.
 CLUSTER_BLOCK, FEW = 512, 6
+#: Rows of two integers that may be broadcast, about 100 MB.
+BROADCAST_ROWS = 2_000_000
 #: Matrix entries in a block, and pairs held at once.
 BLOCK_ENTRIES, PAIR_CHUNK = 1_000_000, 1_000_000
 
@@ -117,6 +119,11 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _sized(stored: DataFrame) -> DataFrame:
+    """A stored list of keys, marked for broadcast if it is short enough; longer ones are shuffled."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def _full_sets(texts: DataFrame, profiles: DataFrame, wanted: DataFrame) -> DataFrame:
     """``(set_id, grams)`` for the set ids in ``wanted``."""
     chosen = _stored(profiles.join(wanted, "set_id").select("set_id", "text_key"), "wanted-sets")
@@ -125,7 +132,7 @@ def _full_sets(texts: DataFrame, profiles: DataFrame, wanted: DataFrame) -> Data
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"set_id": batch["set_id"], "grams": _lists([ngram_hashes(t) for t in batch["text"].to_pylist()])})
 
-    found = texts.select("text_key", "text").join(chosen, "text_key").select("set_id", "text").mapInArrow(full, "set_id long, grams array<long>")
+    found = texts.select("text_key", "text").join(_sized(chosen), "text_key").select("set_id", "text").mapInArrow(full, "set_id long, grams array<long>")
     return _stored(found.dropDuplicates(["set_id"]), "full-sets")
 
 
@@ -256,26 +263,27 @@ def _packed(prefixes: list[np.ndarray], info: dict[str, np.ndarray], blocks: int
     order = np.argsort(block, kind="stable")
     owner = np.repeat(np.arange(len(prefixes)), [len(p) for p in prefixes])[order]
     bounds = np.searchsorted(block[order], np.arange(blocks + 1))
-    columns: dict[str, list] = {k: [] for k in ("block", "grams", "runs", *info)}
+    place = np.concatenate([np.arange(len(p)) for p in prefixes])
+    columns: dict[str, list] = {k: [] for k in ("block", "grams", "place", "runs", *info)}
     for b in np.flatnonzero(np.diff(bounds)):
         span = slice(bounds[b], bounds[b + 1])
         owners, runs = np.unique(owner[span], return_counts=True)
-        for k, values in {"block": b, "grams": grams[order[span]], "runs": runs, **{k: v[owners] for k, v in info.items()}}.items():
+        for k, values in {"block": b, "grams": grams[order[span]], "place": place[order[span]], "runs": runs, **{k: v[owners] for k, v in info.items()}}.items():
             columns[k].append(values)
     yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.int32()) if k == "block" else _lists(v) for k, v in columns.items()})
 
 
 def _block_product(table: pa.Table) -> pa.Table:
     """Overlap counts of all pairs of a block's documents that belong to different parts."""
-    flat = {k: table[k].combine_chunks().flatten().to_numpy() for k in ("grams", "runs", "set_id", "part", "size")}
+    flat = {k: table[k].combine_chunks().flatten().to_numpy() for k in ("grams", "place", "runs", "set_id", "part", "size")}
     ids, first, local = np.unique(flat["set_id"], return_index=True, return_inverse=True)
     part, size = flat["part"][first], flat["size"][first]
     doc = np.repeat(local, flat["runs"])
     order = np.lexsort((doc, part[doc], flat["grams"]))
-    gram, doc = flat["grams"][order], doc[order]
+    gram, place, doc = flat["grams"][order], flat["place"][order], doc[order]
     fresh = np.ones(len(gram), bool)
     fresh[1:] = (gram[1:] != gram[:-1]) | (doc[1:] != doc[:-1])  # copies of a text count once
-    gram, doc = gram[fresh], doc[fresh]
+    gram, place, doc = gram[fresh], place[fresh], doc[fresh]
     new_gram = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1], True])
     new_part = np.flatnonzero(np.r_[True, (gram[1:] != gram[:-1]) | (part[doc][1:] != part[doc][:-1]), True])
     here = np.arange(len(gram))
@@ -289,34 +297,34 @@ def _block_product(table: pa.Table) -> pa.Table:
         done = reach[at - 1] if at else 0
         upto = max(at + 1, int(np.searchsorted(reach, done + PAIR_CHUNK, "right")))
         rows, n = busy[at:upto], partners[busy[at:upto]]
-        left = np.repeat(doc[rows], n)
-        right = doc[np.repeat(part_end[rows] - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())]
-        small, large = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
-        fits = small * 100 >= large * PERCENT
+        one = np.repeat(rows, n)
+        other = np.repeat(part_end[rows] - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
+        left, right = doc[one], doc[other]
+        # Similar sets share an n-gram so early in both that enough others can follow it.
+        needed = -(-(size[left] + size[right]) * PERCENT // (100 + PERCENT))
+        fits = (place[one] <= size[left] - needed) & (place[other] <= size[right] - needed)
         pair = np.minimum(left, right)[fits] * len(ids) + np.maximum(left, right)[fits]
         keys, where = np.unique(np.r_[keys, pair], return_inverse=True)
         counts = np.bincount(where, np.r_[counts, np.ones(len(pair), np.int64)], len(keys)).astype(np.int64)
         at = upto
     left, right = keys // max(len(ids), 1), keys % max(len(ids), 1)
-    return pa.table({"a": ids[left], "b": ids[right], "size_a": size[left], "size_b": size[right], "shared": counts})
+    return pa.table({"a": ids[left], "b": ids[right], "shared": counts})
 
 
 def _product_pairs(texts: DataFrame, sets: DataFrame, clusters: DataFrame, common: np.ndarray) -> DataFrame:
-    """Pairs of sets from different clusters whose prefix overlap reaches the bound their sizes set."""
+    """Pairs of sets from different clusters that overlap within the part of their prefixes that their sizes set."""
     spark = texts.sparkSession
     entries = sets.agg(F.sum(prefix_length(F.col("size")))).first()[0] or 0
-    blocks = max(2 * spark.sparkContext.defaultParallelism, int(entries) // BLOCK_ENTRIES + 1)
+    blocks = max(spark.sparkContext.defaultParallelism, int(entries) // BLOCK_ENTRIES + 1)
     parts = _stored(sets.join(clusters, sets["set_id"] == clusters["id"]).select("text_key", "component"), "clustered-texts")
-    matrix = texts.where("text is not null").join(parts, "text_key", "left").select("text", "component")
-    lists = ", ".join(f"{k} array<long>" for k in ("grams", "runs", "set_id", "part", "size"))
+    matrix = texts.where("text is not null").join(_sized(parts), "text_key", "left").select("text", "component")
+    lists = ", ".join(f"{k} array<long>" for k in ("grams", "place", "runs", "set_id", "part", "size"))
     product = (
         matrix.mapInArrow(_incidence(common, blocks), f"block int, {lists}").repartition(blocks, "block")
-        .groupBy("block").applyInArrow(_block_product, "a long, b long, size_a long, size_b long, shared long")
-        .groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
+        .groupBy("block").applyInArrow(_block_product, "a long, b long, shared long")
+        .groupBy("a", "b").agg(F.sum("shared").alias("shared"))
     )
-    needed = F.ceil((F.col("size_a") + F.col("size_b")) * PERCENT / (100 + PERCENT))
-    outside = F.greatest(*(F.col(s) - prefix_length(F.col(s)) for s in ("size_a", "size_b")))
-    return product.where(F.col("shared") >= needed - outside).select("a", "b")
+    return product.select("a", "b")
 
 
 def _text_components(docs: DataFrame) -> DataFrame:
