@@ -66,7 +66,7 @@ class WordBpe:
         for name in ordered:
             self._offsets.append(self._offsets[-1] + len(name))
         # Words differ in case and punctuation more often than their pieces do, so both are remembered.
-        self._piece_ids = _Remembered(self._encode_piece)
+        self._piece = _Remembered(self._encode_piece).__getitem__
         self.id_text, self.decoded = _Remembered(self._word_ids), _Remembered(self._word_text)
 
     def _may_touch(self, left: str, right: str, before: float = float("inf")) -> bool:
@@ -96,7 +96,7 @@ class WordBpe:
     def _split(self, word: str) -> list[str]:
         """The tokens of a word written in byte letters and closed by ``END``."""
         longest = [token for _, token in self._tokens.iter_long(word)]
-        if all(map(self._adjacent, longest, longest[1:])) and "".join(longest) == word:
+        if "".join(longest) == word and all(map(self._adjacent, longest, longest[1:])):
             return longest
         starting: list[list[str]] = [[] for _ in word]
         for last, token in self._tokens.iter(word):
@@ -118,18 +118,28 @@ class WordBpe:
                 at -= len(found.pop())
         return found
 
+    def _pieces_of(self, run: str) -> list[str]:
+        """The pieces a text without control strings is encoded in, written in byte letters."""
+        if run.isascii():  # letters and a closing mark are most words, and need no rules
+            if run.isalpha():
+                return [run.lower()]
+            if run[-1:] in (".", ",") and run[:-1].isalpha():
+                return [run[:-1].lower(), run[-1]]
+        return [piece for piece, _ in self._pieces(self._normalise(run))]
+
     def _encode_run(self, run: str) -> list[int]:
-        """The ids of a text without control strings."""
-        return [i for piece, _ in self._pieces(self._normalise(run)) for i in self._piece_ids[piece]]
+        return [i for piece in self._pieces_of(run) for i in self._piece(piece)[0]]
 
-    def _encode_piece(self, piece: str) -> list[int]:
-        return [self.ids[t] for t in self._split(piece + END)]
+    def _encode_piece(self, piece: str) -> tuple[list[int], str, str]:
+        """A piece's ids, the ids as text, and the text decoded from them."""
+        ids = [self.ids[t] for t in self._split(piece + END)]
+        return ids, " ".join(map(str, ids)), self.decode(ids)
 
     def _word_ids(self, word: str) -> str:
-        return " ".join(map(str, self._encode_run(word)))
+        return " ".join([self._piece(p)[1] for p in self._pieces_of(word)])
 
     def _word_text(self, word: str) -> str:
-        return self.decode(map(int, self.id_text[word].split(" ")))
+        return " ".join([self._piece(p)[2] for p in self._pieces_of(word)])
 
     def _runs(self, text: str) -> Iterator[tuple[str, bool]]:
         for i, run in enumerate(self._control.split(text) if self._control else [text]):
