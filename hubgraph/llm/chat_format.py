@@ -34,6 +34,9 @@ OPEN_TURN, OPEN_TEXT, CLOSE_TEXT, CLOSE_TURN = CONTROLS = ("<s>", "[INST]", "[/I
 #: Escaped too: the vocabulary itself reads this string as one id.
 ALSO_ESCAPED = ("<|endoftext|>",)
 
+#: Segments encoded together.
+SLICE = 256
+
 _ENDINGS = "|".join(re.escape(c[1:]) for c in (*CONTROLS, *ALSO_ESCAPED))
 _CONTROL = re.compile(rf"([<\[]\\*)(?={_ENDINGS})")
 _ESCAPED = re.compile(rf"([<\[]\\*)\\(?={_ENDINGS})")
@@ -59,7 +62,9 @@ class ChatFormat:
     def turns(self, roles: list[str | None], texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ids and the loss mask of each turn."""
         segments = [escape(s or "") for pair in zip(roles, texts, strict=True) for s in pair]
-        encoded = [e.ids for e in self._vocabulary.encode_batch(segments, add_special_tokens=False)]
+        encoded = []
+        for at in range(0, len(segments), SLICE):  # an encoding takes far more memory than its ids
+            encoded += [np.array(e.ids, np.int32) for e in self._vocabulary.encode_batch(segments[at : at + SLICE], add_special_tokens=False)]
         at = self._ids
         formatted = []
         for role, name, text in zip(roles, encoded[::2], encoded[1::2], strict=True):
@@ -67,7 +72,7 @@ class ChatFormat:
             steps = np.zeros(len(ids), np.int8)
             if role == "assistant":
                 steps[len(name) + 2], steps[-2] = 1, -1
-                if not text:
+                if not len(text):
                     steps[-2] = 0  # both steps fall on the closing id
             formatted.append((ids, np.cumsum(steps, dtype=np.int8)))
         return formatted
