@@ -20,7 +20,6 @@ overwritten, so no round is counted twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +35,7 @@ from hubgraph.operators.search import (
     _union,
     _without_constraint_propagation,
 )
+from hubgraph.session import is_complete
 
 FRONTIER_SCHEMA = "vertex bigint"
 EDGE_SCHEMA = "src bigint, dst bigint"
@@ -47,12 +47,9 @@ class _Run:
         self.spark, self.path = spark, path.rstrip("/")
 
     def read(self, part: str, schema: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.path}/{part}")
-        except AnalysisException as missing:
-            if missing.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
+        """A saved part, or None if it was never written to the end."""
+        folder = f"{self.path}/{part}"
+        return self.spark.read.schema(schema).parquet(folder) if is_complete(self.spark, folder) else None
 
     def write(self, df: DataFrame, part: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{self.path}/{part}")

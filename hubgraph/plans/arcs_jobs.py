@@ -125,7 +125,7 @@ def graph_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_arc_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load batch: rows, rows without a time, rows seen before the batch window, worst lateness."""
     arcs = read_table(spark, tables_dir, "arcs").select("batch_no", "seen_at")
-    start_us = F.unix_micros(F.to_timestamp(F.lit(FIRST_BATCH_START))) + (
+    start_us = F.unix_micros(F.to_timestamp(F.lit(f"{FIRST_BATCH_START}+00:00"))) + (
         F.col("batch_no").cast("bigint") - 1
     ) * F.lit(BATCH_HOURS * 3600 * 1_000_000)
     seen_us = F.unix_micros(F.col("seen_at"))

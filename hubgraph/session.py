@@ -42,3 +42,9 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` has finished; a killed one leaves no success mark."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)

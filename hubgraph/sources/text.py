@@ -118,8 +118,8 @@ def write_vertex_values(
         ),
     )
     if single_file:
-        ordered = lines.orderBy(*(order_by or [F.col("vertex")]))
-        ordered.select("value").coalesce(1).write.mode(mode).text(path)
+        ordered = lines.repartition(1).sortWithinPartitions(*(order_by or [F.col("vertex")]))
+        ordered.select("value").write.mode(mode).text(path)
     elif order_by:
         lines.orderBy(*order_by).select("value").write.mode(mode).text(path)
     else:
