@@ -4,13 +4,15 @@ The documents-by-n-grams incidence matrix is multiplied by its transpose in bloc
 n-grams. Only a prefix of each document's n-grams, in one global order, enters the
 product: two documents similar enough must share part of it, and how much follows from
 their sizes. Pairs whose accumulated overlap stays below that bound are discarded; the
-rest are checked on their full sets, so no link is lost and none is false.
+rest are compared on their full sets, so no link is lost and none is false.
 
 Two things keep hot groups from blowing up the product. N-grams that many documents
 share come last in the global order, so they rarely enter a prefix. And documents that
-resemble one leader by their min-hashes are first gathered in clusters and compared there
-on full sets, in blocks of bounded size that return component labels, not pairs. The
-product then pairs only documents of different clusters.
+resemble one leader by their min-hashes are first gathered in clusters. The product then
+counts overlaps between clusters: for two of them it gives one row with the largest overlap
+of their documents. Full sets are compared within each cluster and with the documents of
+clusters that overlap it enough, in blocks of bounded size that return component labels,
+not pairs.
 
 N-grams and sets are identified by 64-bit hashes. A text shorter than n words counts as
 one n-gram; null, empty and blank texts have none and link with nothing. Repeated rows
@@ -37,6 +39,8 @@ SKETCH, LEADER_KEYS, ALIKE = 16, 16, 4
 COMMON_DOCS, MAX_COMMON = 40, 250_000
 #: Documents of a cluster compared at once; an n-gram in up to FEW of them is counted pair by pair.
 CLUSTER_BLOCK, FEW = 512, 6
+#: Up to so many documents, the whole incidence matrix is small enough to multiply at once.
+SMALL_CELL = 16
 #: Rows of two integers that may be broadcast, about 100 MB.
 BROADCAST_ROWS = 2_000_000
 #: Matrix entries in a block, and pairs held at once.
@@ -68,6 +72,12 @@ def prefix_length(size: Column | np.ndarray | int, percent: int = PERCENT):
     return size - (percent * size + 99) // 100 + 1 if not isinstance(size, Column) else size - F.ceil(size * percent / 100) + 1
 
 
+def needed_overlap(size: np.ndarray, other: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """How many elements the prefixes of two sets share at least, if the sets are similar enough."""
+    whole = -(-(size + other) * percent // (100 + percent))
+    return whole - np.maximum(size - prefix_length(size, percent), other - prefix_length(other, percent))
+
+
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
@@ -136,21 +146,15 @@ def _full_sets(texts: DataFrame, profiles: DataFrame, wanted: DataFrame) -> Data
     return _stored(found.dropDuplicates(["set_id"]), "full-sets")
 
 
-def _similar(texts: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of set ids that are similar enough, by their full sets."""
-    sets = _full_sets(texts, profiles, pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
-    both = (
-        pairs.join(sets.select(F.col("set_id").alias("a"), F.col("grams").alias("left")), "a")
-        .join(sets.select(F.col("set_id").alias("b"), F.col("grams").alias("right")), "b")
-        .select("a", "b", (F.size("left") + F.size("right")).alias("total"), F.size(F.array_intersect("left", "right")).alias("shared"))
-    )
-    return both.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * PERCENT).select("a", "b")
-
-
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """The sizes of all pairwise intersections, as the product of the incidence matrix with its transpose."""
     n = len(sets)
     gram, owner = np.concatenate(sets), np.repeat(np.arange(n), [len(s) for s in sets])
+    if n <= SMALL_CELL:
+        values, column = np.unique(gram, return_inverse=True)
+        matrix = np.zeros((n, len(values)), np.float32)
+        matrix[owner, column] = 1
+        return matrix @ matrix.T
     order = np.argsort(gram, kind="stable")
     gram, owner = gram[order], owner[order]
     starts = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
@@ -172,7 +176,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return product
 
 
-def _compare_clusters(table: pa.Table) -> pa.Table:
+def _compare_cells(table: pa.Table) -> pa.Table:
     """In each cell of a group, the first document that every linked one is connected with."""
     ids, cells = table["set_id"].to_numpy(), table["cell"].to_numpy()
     grams = table["grams"].combine_chunks()
@@ -191,25 +195,43 @@ def _compare_clusters(table: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate(out[0]), "b": np.concatenate(out[1])})
 
 
-def _cluster_links(texts: DataFrame, sets: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` that connect all similar documents of each cluster, by their full sets."""
-    members = clusters.select(F.col("id").alias("set_id"), "component")
-    sizes = members.groupBy("component").agg(F.count("*").alias("members"))
-    full = _full_sets(texts, sets, members.select("set_id"))
-    blocks = F.ceil(F.col("members") / CLUSTER_BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    # Every block of a cluster meets every other one in a cell of its own.
+def _gatherings(sets: DataFrame, clusters: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(set_id, host, guest)``: each cluster's sets, and as guests those of smaller clusters it is paired with.
+
+    A set outside all clusters is a cluster of its own.
+    """
+    members = sets.join(clusters, sets["set_id"] == clusters["id"], "left").select("set_id", F.coalesce("component", "set_id").alias("part"))
+    members = _stored(members, "cluster-members")
+    sizes = members.groupBy("part").agg(F.count("*").alias("n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("part").alias(side), F.struct("n", "part").alias(f"size_{side}")), side)
+    larger, smaller = F.greatest("size_a", "size_b"), F.least("size_a", "size_b")
+    visits = _stored(pairs.select(larger["part"].alias("host"), smaller["part"].alias("part")), "cluster-visits")
+    hosts = visits.select("host").union(sizes.where("n > 1").select("part")).distinct()
+    own = members.join(hosts, members["part"] == hosts["host"]).select("set_id", "host", F.lit(False).alias("guest"))
+    return own.unionByName(members.join(visits, "part").select("set_id", "host", F.lit(True).alias("guest")))
+
+
+def _gathered_links(texts: DataFrame, sets: DataFrame, gathered: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that connect all similar documents of each gathering, by their full sets."""
+    gathered = _stored(gathered, "gatherings")
+    full = _full_sets(texts, sets, gathered.select("set_id").distinct())
+    count = lambda rows: F.ceil(F.count_if(rows) / CLUSTER_BLOCK).cast("int")
+    sizes = gathered.groupBy("host").agg(count(~F.col("guest")).alias("own_blocks"), count(F.col("guest")).alias("guest_blocks"))
+    blocks, spread = F.col("own_blocks") + F.col("guest_blocks"), F.xxhash64("set_id")
+    block = F.when(F.col("guest"), F.col("own_blocks") + F.pmod(spread, "guest_blocks")).otherwise(F.pmod(spread, "own_blocks"))
+    # Every block of the host's own sets meets every other block in a cell of its own.
     paired = (
-        members.join(sizes, "component").withColumn("blocks", blocks).withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .where((F.col("own") != F.col("other")) | (F.col("blocks") == 1))
-        .select("set_id", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+        gathered.join(sizes, "host").withColumn("block", block.cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(F.col("guest"), F.col("own_blocks")).otherwise(blocks) - 1)))
+        .where((F.col("block") != F.col("other")) | (blocks == 1))
+        .select("set_id", F.xxhash64("host", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
     )
-    paired = _stored(paired, "cluster-cells")
+    paired = _stored(paired, "cells")
     groups = max(4 * texts.sparkSession.sparkContext.defaultParallelism, paired.count() // (4 * CLUSTER_BLOCK) + 1)
     return (
         paired.join(full, "set_id").withColumn("group", F.pmod("cell", F.lit(groups)))
-        .groupBy("group").applyInArrow(_compare_clusters, "a long, b long").distinct()
+        .groupBy("group").applyInArrow(_compare_cells, "a long, b long").distinct()
     )
 
 
@@ -273,7 +295,7 @@ def _packed(prefixes: list[np.ndarray], info: dict[str, np.ndarray], blocks: int
 
 
 def _block_product(table: pa.Table) -> pa.Table:
-    """Overlap counts of all pairs of a block's documents that belong to different parts."""
+    """For parts whose documents share n-grams of the block: the largest overlap, and the smallest that any pair needs."""
     flat = {k: table[k].combine_chunks().flatten().to_numpy() for k in ("grams", "runs", "set_id", "part", "size")}
     ids, first, local = np.unique(flat["set_id"], return_index=True, return_inverse=True)
     part, size = flat["part"][first], flat["size"][first]
@@ -305,11 +327,20 @@ def _block_product(table: pa.Table) -> pa.Table:
         counts = np.bincount(where, np.r_[counts, np.ones(len(pair), np.int64)], len(keys)).astype(np.int64)
         at = upto
     left, right = keys // max(len(ids), 1), keys % max(len(ids), 1)
-    return pa.table({"a": ids[left], "b": ids[right], "size_a": size[left], "size_b": size[right], "shared": counts})
+    needed = needed_overlap(size[left], size[right])
+    low, high = np.minimum(part[left], part[right]), np.maximum(part[left], part[right])
+    order = np.lexsort((high, low))
+    low, high = low[order], high[order]
+    starts = np.flatnonzero(np.r_[True, (low[1:] != low[:-1]) | (high[1:] != high[:-1])][: len(low)])
+    most, least = (f.reduceat(v[order], starts) if len(starts) else v for f, v in ((np.maximum, counts), (np.minimum, needed)))
+    return pa.table({"a": low[starts], "b": high[starts], "shared": most, "needed": least})
 
 
 def _product_pairs(texts: DataFrame, sets: DataFrame, clusters: DataFrame, common: np.ndarray) -> DataFrame:
-    """Pairs of sets from different clusters whose prefix overlap reaches the bound their sizes set."""
+    """Pairs of clusters whose documents' prefix overlap may reach the bound their sizes set.
+
+    The largest overlaps of all blocks add up to at least the overlap of any two documents.
+    """
     spark = texts.sparkSession
     entries = sets.agg(F.sum(prefix_length(F.col("size")))).first()[0] or 0
     blocks = max(spark.sparkContext.defaultParallelism, int(entries) // BLOCK_ENTRIES + 1)
@@ -318,12 +349,10 @@ def _product_pairs(texts: DataFrame, sets: DataFrame, clusters: DataFrame, commo
     lists = ", ".join(f"{k} array<long>" for k in ("grams", "runs", "set_id", "part", "size"))
     product = (
         matrix.mapInArrow(_incidence(common, blocks), f"block int, {lists}").repartition(blocks, "block")
-        .groupBy("block").applyInArrow(_block_product, "a long, b long, size_a long, size_b long, shared long")
-        .groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
+        .groupBy("block").applyInArrow(_block_product, "a long, b long, shared long, needed long")
+        .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("needed").alias("needed"))
     )
-    needed = F.ceil((F.col("size_a") + F.col("size_b")) * PERCENT / (100 + PERCENT))
-    outside = F.greatest(*(F.col(s) - prefix_length(F.col(s)) for s in ("size_a", "size_b")))
-    return product.where(F.col("shared") >= needed - outside).select("a", "b")
+    return product.where("shared >= needed").select("a", "b")
 
 
 def _text_components(docs: DataFrame) -> DataFrame:
@@ -344,9 +373,8 @@ def _text_components(docs: DataFrame) -> DataFrame:
     sets = profiles.where("size > 0").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     sets = _stored(sets, "distinct-sets")
     clusters = _stored(connected_components(_leader_pairs(sets)), "clusters")
-    links = _stored(_cluster_links(texts, sets, clusters), "cluster-links")
-    candidates = _stored(_product_pairs(texts, sets, clusters, common), "product-pairs")
-    names = connected_components(links.unionByName(_similar(texts, sets, candidates)))
+    overlapping = _stored(_product_pairs(texts, sets, clusters, common), "product-pairs")
+    names = connected_components(_gathered_links(texts, sets, _gatherings(sets, clusters, overlapping)))
     return profiles.join(names, profiles["set_id"] == names["id"], "left").select(
         "doc_id", "text_key", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.coalesce("component", "set_id")).alias("part")
     )

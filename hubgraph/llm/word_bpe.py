@@ -35,6 +35,9 @@ WORD_END = "</w>"
 END = "\n"
 #: Python splits at these control characters too, the tokenizer's white space lacks them.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
+#: Letters that Unicode's normal form leaves alone; words of these and of printable ASCII need only the splitting rule.
+LATIN = "".join(map(chr, [*range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)]))
+PLAIN = re.compile(f"[!-~{LATIN}]+")
 #: Words remembered in a Python worker before it starts afresh.
 REMEMBERED = 300_000
 
@@ -46,6 +49,12 @@ class WordBpe:
         tables = json.loads(spec)
         rules = Tokenizer.from_str(spec)
         self._normalise, self._pieces = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
+        # The file's splitting rule with its classes of letters, digits and spaces written out for plain words.
+        split = tables["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        for name, members in ((r"[\p{L}]", f"[a-z{LATIN}]"), (r"[\p{N}]", "[0-9]"), (r"\s\p{L}\p{N}", f"\\sa-z{LATIN}0-9")):
+            split = split.replace(name, members)
+        self._plain_pieces = re.compile(split).findall
+        self._byte_letters = str.maketrans({c: self._pieces(c)[0][0] for c in LATIN})
         model = tables["model"]
         self.ids = {t.replace(WORD_END, END): i for t, i in model["vocab"].items()}
         merges = [tuple(p.replace(WORD_END, END) for p in (m.split(" ") if isinstance(m, str) else m)) for m in model["merges"]]
@@ -65,9 +74,10 @@ class WordBpe:
         self._text, self._offsets = "".join(ordered), [0]
         for name in ordered:
             self._offsets.append(self._offsets[-1] + len(name))
+        self._shorter = {t: next((t[:n] for n in range(len(t) - 1, 0, -1) if t[:n] in self._tokens), "") for t in self._tokens}
         # Words differ in case and punctuation more often than their pieces do, so both are remembered.
         self._piece = _Remembered(self._encode_piece).__getitem__
-        self.id_text, self.decoded = _Remembered(self._word_ids), _Remembered(self._word_text)
+        self._word = _Remembered(self._encode_word).__getitem__
 
     def _may_touch(self, left: str, right: str, before: float = float("inf")) -> bool:
         """Whether merging in rank order leaves a border between two tokens.
@@ -98,33 +108,29 @@ class WordBpe:
         longest = [token for _, token in self._tokens.iter_long(word)]
         if "".join(longest) == word and all(map(self._adjacent, longest, longest[1:])):
             return longest
-        starting: list[list[str]] = [[] for _ in word]
-        for last, token in self._tokens.iter(word):
-            starting[last - len(token) + 1].append(token)  # found by end, so from short to long
         found: list[str] = []
         at, entered = 0, {0}
+        token = longest[0] if longest else ""
         while at < len(word):
-            while starting[at]:
-                token = starting[at].pop()
-                end = at + len(token)
-                if end not in entered and (not found or self._adjacent(found[-1], token)):
-                    found.append(token)
-                    entered.add(end)
-                    at = end
-                    break
+            while token and (at + len(token) in entered or (found and not self._adjacent(found[-1], token))):
+                token = self._shorter[token]
+            if token:
+                found.append(token)
+                at += len(token)
+                entered.add(at)
+                token = next(self._tokens.iter_long(word, at), (0, ""))[1] if at < len(word) else ""
+            elif found:
+                at -= len(found[-1])
+                token = self._shorter[found.pop()]
             else:
-                if not found:
-                    raise ValueError(f"no tokens for {word!r}")
-                at -= len(found.pop())
+                raise ValueError(f"no tokens for {word!r}")
         return found
 
     def _pieces_of(self, run: str) -> list[str]:
         """The pieces a text without control strings is encoded in, written in byte letters."""
-        if run.isascii():  # letters and a closing mark are most words, and need no rules
-            if run.isalpha():
-                return [run.lower()]
-            if run[-1:] in (".", ",") and run[:-1].isalpha():
-                return [run[:-1].lower(), run[-1]]
+        if PLAIN.fullmatch(run):
+            pieces = self._plain_pieces(run.lower())
+            return pieces if run.isascii() else [p.translate(self._byte_letters) for p in pieces]
         return [piece for piece, _ in self._pieces(self._normalise(run))]
 
     def _encode_run(self, run: str) -> list[int]:
@@ -135,11 +141,10 @@ class WordBpe:
         ids = [self.ids[t] for t in self._split(piece + END)]
         return ids, " ".join(map(str, ids)), self.decode(ids)
 
-    def _word_ids(self, word: str) -> str:
-        return " ".join([self._piece(p)[1] for p in self._pieces_of(word)])
-
-    def _word_text(self, word: str) -> str:
-        return " ".join([self._piece(p)[2] for p in self._pieces_of(word)])
+    def _encode_word(self, word: str) -> tuple[str, str]:
+        """A word's ids as text, and the text decoded from them."""
+        pieces = [self._piece(p) for p in self._pieces_of(word)]
+        return " ".join([p[1] for p in pieces]), " ".join([p[2] for p in pieces])
 
     def _runs(self, text: str) -> Iterator[tuple[str, bool]]:
         for i, run in enumerate(self._control.split(text) if self._control else [text]):
@@ -168,10 +173,10 @@ class WordBpe:
                 run_ids = self._encode_run(run)
                 ids += map(str, run_ids)
                 decoded += [self.decode(run_ids)] if run_ids else []
-            else:
-                words = run.split()
-                ids += map(self.id_text.__getitem__, words)
-                decoded += map(self.decoded.__getitem__, words)
+            elif words := run.split():
+                word_ids, word_texts = zip(*map(self._word, words))
+                ids += word_ids
+                decoded += word_texts
         joined = " ".join(ids)
         return (joined.count(" ") + 1 if joined else 0, _sha256(joined), _sha256(" ".join(decoded)))
 
