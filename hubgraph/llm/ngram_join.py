@@ -34,7 +34,7 @@ from hubgraph.session import scratch_dir
 from hubgraph.sources.tables import read_table
 
 WORDS, PERCENT = 5, 75
-SKETCH, LEADER_KEYS, ALIKE = 16, 16, 4
+SKETCH, ALIKE = 16, 4
 #: N-grams in this many documents come last in the global order; at most so many of them are listed.
 COMMON_DOCS, MAX_COMMON = 40, 250_000
 #: Documents of a cluster compared at once; an n-gram in up to FEW of them is counted pair by pair.
@@ -143,7 +143,7 @@ def _full_sets(texts: DataFrame, profiles: DataFrame, wanted: DataFrame) -> Data
             yield pa.RecordBatch.from_pydict({"set_id": batch["set_id"], "grams": _lists([ngram_hashes(t) for t in batch["text"].to_pylist()])})
 
     found = texts.select("text_key", "text").join(_sized(chosen), "text_key").select("set_id", "text").mapInArrow(full, "set_id long, grams array<long>")
-    return _stored(found.dropDuplicates(["set_id"]), "full-sets")
+    return found.dropDuplicates(["set_id"])
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -236,24 +236,20 @@ def _gathered_links(texts: DataFrame, sets: DataFrame, gathered: DataFrame) -> D
 
 
 def _leader_pairs(sets: DataFrame) -> DataFrame:
-    """Each set with the most central set that shares one of its first min-hashes, if their sketches are alike.
+    """Each set with the most central sets that share enough of its min-hashes.
 
     Copies of one text often differ more from each other than from that text, whose
     min-hashes most of them share. So the set with the most common min-hashes leads.
     """
-    keys = sets.select("set_id", F.posexplode("sketch").alias("at", "key"))
-    shared = _stored(keys.groupBy("at", "key").agg(F.count("*").alias("n")).where("n > 1"), "shared-hashes")
-    central = keys.join(shared, ["at", "key"]).groupBy("set_id").agg(F.sum("n").alias("weight"))
-    central = _stored(sets.join(central, "set_id").select("set_id", "weight", "sketch"), "central-sets")
-    members = central.select("set_id", "sketch", F.posexplode(F.slice("sketch", 1, LEADER_KEYS)).alias("at", "key"))
-    leaders = (
-        central.select("set_id", "weight", "sketch", F.posexplode(F.slice("sketch", 1, LEADER_KEYS)).alias("at", "key"))
-        .groupBy("at", "key").agg(F.max(F.struct("weight", "set_id", "sketch")).alias("leader"), F.count("*").alias("n")).where("n > 1")
-    )
-    agree = F.size(F.filter(F.zip_with("sketch", "leader.sketch", lambda x, y: x == y), lambda same: same))
+    keys = sets.select("set_id", F.explode("sketch").alias("key"))  # each position has hashes of its own
+    shared = _stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-hashes")
+    common = _stored(keys.join(_sized(shared), "key"), "common-hashes")
+    central = common.groupBy("set_id").agg(F.sum("n").alias("weight"))
+    weighed = _stored(common.select("set_id", "key").join(central, "set_id"), "central-sets")
+    leaders = _stored(weighed.groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("leader")).select("key", F.col("leader.set_id").alias("b")), "leaders")
     return (
-        members.join(leaders, ["at", "key"]).where((F.col("set_id") != F.col("leader.set_id")) & (agree >= ALIKE))
-        .select(F.col("set_id").alias("a"), F.col("leader.set_id").alias("b")).distinct()
+        weighed.select("key", F.col("set_id").alias("a")).join(_sized(leaders), "key").where("a <> b")
+        .groupBy("a", "b").agg(F.count("*").alias("agree")).where(F.col("agree") >= ALIKE).select("a", "b")
     )
 
 
@@ -265,7 +261,7 @@ def _incidence(common: np.ndarray, blocks: int):
             sets = [ngram_hashes(t) for t in batch["text"].to_pylist()]
             prefixes = []
             for grams in sets:
-                late = np.isin(grams, common, kind="sort")
+                late = common[np.searchsorted(common[:-1], grams)] == grams if len(common) else np.zeros(len(grams), bool)
                 prefixes.append(np.concatenate([grams[~late], grams[late]])[: prefix_length(len(grams))] if len(grams) else grams)
             ids = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
             component = batch["component"]
