@@ -2,9 +2,9 @@
 
 The documents-by-n-grams incidence matrix is multiplied by its transpose in blocks of
 n-grams. Only a prefix of each document's n-grams, in one global order, enters the
-product: two documents similar enough must share part of it, and how much follows from
-their sizes. Pairs whose accumulated overlap stays below that bound are discarded; the
-rest are compared on their full sets, so no link is lost and none is false.
+product: two documents similar enough must share part of it, and how much, and how early
+in both, follows from their sizes. Pairs whose accumulated overlap stays below that bound
+are discarded; the rest are compared on their full sets, so no link is lost and none is false.
 
 Two things keep hot groups from blowing up the product. N-grams that many documents
 share come last in the global order, so they rarely enter a prefix. And documents that
@@ -39,6 +39,8 @@ SKETCH, ALIKE = 16, 4
 COMMON_DOCS, MAX_COMMON = 40, 250_000
 #: Documents of a cluster compared at once; an n-gram in up to FEW of them is counted pair by pair.
 CLUSTER_BLOCK, FEW = 512, 6
+#: So many shared n-grams make a candidate pair. More let fewer pairs pass, but count further into the prefixes.
+COUNTED = 4
 #: Up to so many documents, the whole incidence matrix is small enough to multiply at once.
 SMALL_CELL = 16
 #: Rows of two integers that may be broadcast, about 100 MB.
@@ -72,10 +74,15 @@ def prefix_length(size: Column | np.ndarray | int, percent: int = PERCENT):
     return size - (percent * size + 99) // 100 + 1 if not isinstance(size, Column) else size - F.ceil(size * percent / 100) + 1
 
 
+def common_size(size: np.ndarray, other: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """How many elements two sets of these sizes share at least, if they are similar enough."""
+    return -(-(size + other) * percent // (100 + percent))
+
+
 def needed_overlap(size: np.ndarray, other: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """How many elements the prefixes of two sets share at least, if the sets are similar enough."""
-    whole = -(-(size + other) * percent // (100 + percent))
-    return whole - np.maximum(size - prefix_length(size, percent), other - prefix_length(other, percent))
+    """How many shared elements of the prefixes of two similar enough sets are counted: ``COUNTED``, or all if fewer are sure."""
+    outside = np.maximum(size - prefix_length(size, percent), other - prefix_length(other, percent))
+    return np.minimum(common_size(size, other, percent) - outside, COUNTED)
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -281,26 +288,27 @@ def _packed(prefixes: list[np.ndarray], info: dict[str, np.ndarray], blocks: int
     order = np.argsort(block, kind="stable")
     owner = np.repeat(np.arange(len(prefixes)), [len(p) for p in prefixes])[order]
     bounds = np.searchsorted(block[order], np.arange(blocks + 1))
-    columns: dict[str, list] = {k: [] for k in ("block", "grams", "runs", *info)}
+    place = np.concatenate([np.arange(len(p)) for p in prefixes])[order]
+    columns: dict[str, list] = {k: [] for k in ("block", "grams", "place", "runs", *info)}
     for b in np.flatnonzero(np.diff(bounds)):
         span = slice(bounds[b], bounds[b + 1])
         owners, runs = np.unique(owner[span], return_counts=True)
-        for k, values in {"block": b, "grams": grams[order[span]], "runs": runs, **{k: v[owners] for k, v in info.items()}}.items():
+        for k, values in {"block": b, "grams": grams[order[span]], "place": place[span], "runs": runs, **{k: v[owners] for k, v in info.items()}}.items():
             columns[k].append(values)
     yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.int32()) if k == "block" else _lists(v) for k, v in columns.items()})
 
 
 def _block_product(table: pa.Table) -> pa.Table:
     """For parts whose documents share n-grams of the block: the largest overlap, and the smallest that any pair needs."""
-    flat = {k: table[k].combine_chunks().flatten().to_numpy() for k in ("grams", "runs", "set_id", "part", "size")}
+    flat = {k: table[k].combine_chunks().flatten().to_numpy() for k in ("grams", "place", "runs", "set_id", "part", "size")}
     ids, first, local = np.unique(flat["set_id"], return_index=True, return_inverse=True)
     part, size = flat["part"][first], flat["size"][first]
     doc = np.repeat(local, flat["runs"])
     order = np.lexsort((doc, part[doc], flat["grams"]))
-    gram, doc = flat["grams"][order], doc[order]
+    gram, place, doc = flat["grams"][order], flat["place"][order], doc[order]
     fresh = np.ones(len(gram), bool)
     fresh[1:] = (gram[1:] != gram[:-1]) | (doc[1:] != doc[:-1])  # copies of a text count once
-    gram, doc = gram[fresh], doc[fresh]
+    gram, place, doc = gram[fresh], place[fresh], doc[fresh]
     new_gram = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1], True])
     new_part = np.flatnonzero(np.r_[True, (gram[1:] != gram[:-1]) | (part[doc][1:] != part[doc][:-1]), True])
     here = np.arange(len(gram))
@@ -314,10 +322,12 @@ def _block_product(table: pa.Table) -> pa.Table:
         done = reach[at - 1] if at else 0
         upto = max(at + 1, int(np.searchsorted(reach, done + PAIR_CHUNK, "right")))
         rows, n = busy[at:upto], partners[busy[at:upto]]
-        left = np.repeat(doc[rows], n)
-        right = doc[np.repeat(part_end[rows] - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())]
-        small, large = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
-        fits = small * 100 >= large * PERCENT
+        one = np.repeat(rows, n)
+        other = np.repeat(part_end[rows] - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
+        left, right = doc[one], doc[other]
+        # Similar sets share the first few of their common n-grams early enough in both for the others to follow.
+        rest = common_size(size[left], size[right]) - needed_overlap(size[left], size[right])
+        fits = (place[one] < size[left] - rest) & (place[other] < size[right] - rest)
         pair = np.minimum(left, right)[fits] * len(ids) + np.maximum(left, right)[fits]
         keys, where = np.unique(np.r_[keys, pair], return_inverse=True)
         counts = np.bincount(where, np.r_[counts, np.ones(len(pair), np.int64)], len(keys)).astype(np.int64)
@@ -342,7 +352,7 @@ def _product_pairs(texts: DataFrame, sets: DataFrame, clusters: DataFrame, commo
     blocks = max(spark.sparkContext.defaultParallelism, int(entries) // BLOCK_ENTRIES + 1)
     parts = _stored(sets.join(clusters, sets["set_id"] == clusters["id"]).select("text_key", "component"), "clustered-texts")
     matrix = texts.where("text is not null").join(_sized(parts), "text_key", "left").select("text", "component")
-    lists = ", ".join(f"{k} array<long>" for k in ("grams", "runs", "set_id", "part", "size"))
+    lists = ", ".join(f"{k} array<long>" for k in ("grams", "place", "runs", "set_id", "part", "size"))
     product = (
         matrix.mapInArrow(_incidence(common, blocks), f"block int, {lists}").repartition(blocks, "block")
         .groupBy("block").applyInArrow(_block_product, "a long, b long, shared long, needed long")
