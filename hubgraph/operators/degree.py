@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,7 +36,7 @@ def top_k_vertices(
 
 def ranked_top_k(
     df: DataFrame,
-    k: Column | int,
+    k: int,
     keys: Sequence[str],
     by: str = "out_degree",
     tie_breakers: Sequence[str] = ("vertex",),
@@ -44,16 +44,13 @@ def ranked_top_k(
 ) -> DataFrame:
     """Per group of ``keys``, the top ``k`` rows by ``by`` with their 1-based rank.
 
-    ``k`` may be a column (a per-group limit). Spark pushes the rank filter below
-    the shuffle (a partial window group limit), so each map task forwards at most
-    the top rows of each group rather than the whole group.
+    ``k`` is a plain number, so Spark limits each group below the shuffle too (a
+    partial window group limit) and each map task forwards at most k rows of a group.
+    For a limit that differs by group, rank to the greatest one and filter on the rank.
     """
     order = [F.col(by).desc(), *[F.col(c).asc() for c in tie_breakers]]
     w = Window.partitionBy(*keys).orderBy(*order)
-    limit = k if isinstance(k, Column) else F.lit(k)
-    return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(
-        F.col(rank_col) <= limit
-    )
+    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
 def hubs(edges: DataFrame, k: int) -> DataFrame:

@@ -50,11 +50,12 @@ def _misra_gries(counters: int):
         for batch in batches:
             kept = kept.add(batch["src"].value_counts(), fill_value=0).astype("int64")
             if len(kept) > counters:
-                # Subtracting the (counters + 1)-th largest count keeps at most
-                # ``counters`` positive entries and undercounts each by at most
-                # rows / (counters + 1) over the whole partition.
-                cut = kept.nlargest(counters + 1).iloc[-1]
-                kept = kept[kept > cut] - cut
+                # Subtracting the (counters + 1)-th largest count from the larger
+                # ones undercounts each by at most rows / (counters + 1) over the
+                # whole partition. Those that tie with it stay with a count of
+                # zero, so that sources of equal degree still fill the ranking.
+                largest = kept.nlargest(counters + 1)
+                kept = largest.iloc[:-1] - largest.iloc[-1]
         yield pd.DataFrame({"vertex": kept.index.astype("int64"), "count": kept.values.astype("int64")})
 
     return summarize

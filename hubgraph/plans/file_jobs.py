@@ -10,7 +10,8 @@ headerless tab-separated text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubgraph.functions.parsing import edge_src_dst, k_from_file_name
@@ -27,8 +28,10 @@ from hubgraph.sources.text import (
     parse_value_lines,
 )
 
+#: The greatest number of hubs that a file name can ask for.
+GREATEST_K = 20
+
 #: Saved result files are named after their edge file like this.
-HUB_LIST_NAME = "outputOD-{}-Final/part-r-00000"
 HUB_LIST_PREFIX, HUB_LIST_SUFFIX = "outputOD-", "-Final/part-r-00000"
 DEGREES_SUFFIX = "-unsorted/part-r-00000"
 STATE_PREFIX = "outputBFS-"
@@ -89,8 +92,10 @@ def append_new_lines(lines: DataFrame, table_path: str) -> DataFrame:
     fresh = dedupe_lines(lines)
     try:
         existing = spark.read.parquet(table_path).select("file_name", "line_no")
-    except Exception:  # a table that does not exist yet holds no lines
-        existing = None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        existing = None  # a table that does not exist yet holds no lines
     if existing is not None:
         fresh = fresh.join(existing, ["file_name", "line_no"], "left_anti")
         staged = scratch_dir(spark, "new-lines")
@@ -155,7 +160,7 @@ def ranked_files(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     rejected = named.where(F.col("k").isNull()).select("file_name").distinct()
     edges = parse_edge_lines(named.where(F.col("k").isNotNull()), "drop")
     degrees = deg.out_degree(edges, keys=["file_name", "k"])
-    top = deg.ranked_top_k(degrees, F.col("k"), keys=["file_name"])
+    top = deg.ranked_top_k(degrees, GREATEST_K, keys=["file_name"]).where("rank <= k")
     return degrees.drop("k"), top.select("file_name", "rank", "vertex", "out_degree"), rejected
 
 
@@ -219,21 +224,23 @@ def top_k_vertices(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFra
     )
 
 
+def _is_hub_list(name: Column) -> Column:
+    return name.startswith(HUB_LIST_PREFIX) & name.endswith(HUB_LIST_SUFFIX)
+
+
+def _edge_file_of(name: Column) -> Column:
+    """The edge file that a saved hub list is named after."""
+    around = len(HUB_LIST_PREFIX) + len(HUB_LIST_SUFFIX)
+    return F.substring(name, F.lit(len(HUB_LIST_PREFIX) + 1), F.length(name) - around)
+
+
 def saved_hub_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file_name`` (the edge file), ``saved_rank``, ``vertex``, ``saved_value`` of each saved hub list.
 
     Ranks follow line order among valid lines; a repeated vertex keeps its first.
     """
-    lines = saved_values(spark, tables_dir).where(
-        F.col("file_name").startswith(HUB_LIST_PREFIX) & F.col("file_name").endswith(HUB_LIST_SUFFIX)
-    )
-    named = lines.withColumn(
-        "edge_file",
-        F.expr(
-            f"substring(file_name, {len(HUB_LIST_PREFIX) + 1}, "
-            f"length(file_name) - {len(HUB_LIST_PREFIX) + len(HUB_LIST_SUFFIX)})"
-        ),
-    )
+    lines = saved_values(spark, tables_dir).where(_is_hub_list(F.col("file_name")))
+    named = lines.withColumn("edge_file", _edge_file_of(F.col("file_name")))
     ranked = named.withColumn(
         "saved_rank", F.row_number().over(Window.partitionBy("edge_file").orderBy("line_no"))
     )
@@ -244,11 +251,18 @@ def saved_hub_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def saved_hubs_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each saved hub list against the top k recomputed from its edge file."""
+    """Each saved hub list against the top k recomputed from its edge file.
+
+    A list or an edge file without any valid line still counts: all vertices of the
+    other one are then missing or extra.
+    """
     _, top, _ = ranked_files(spark, tables_dir)
-    saved = saved_hub_lists(spark, tables_dir)
-    audited = saved.join(top.select("file_name").distinct(), "file_name")
-    fresh = top.join(saved.select("file_name").distinct(), "file_name").select(
+    edge_names = read_table(spark, tables_dir, "edge_lines").select("file_name").distinct()
+    list_names = read_table(spark, tables_dir, "value_lines").select("file_name").distinct()
+    listed = list_names.where(_is_hub_list(F.col("file_name"))).select(_edge_file_of(F.col("file_name")).alias("file_name"))
+    files = edge_names.where(k_from_file_name(F.col("file_name")).isNotNull()).join(listed, "file_name")
+    audited = saved_hub_lists(spark, tables_dir).join(files, "file_name", "left_semi")
+    fresh = top.join(files, "file_name", "left_semi").select(
         "file_name", "vertex", F.col("rank").alias("new_rank"), F.col("out_degree").alias("new_out_degree")
     )
     both = audited.join(fresh, ["file_name", "vertex"], "full")
