@@ -5,7 +5,9 @@ vectors close (iterative quantisation, Gong and Lazebnik, 2011). The codes are c
 substrings, one table each; vectors that share a substring are candidates and are
 compared by cosine in double precision. Every vector is indexed. The number of tables
 follows from the substring length so that a pair right at the threshold is found with a
-chance of ``RECALL``; closer pairs are found more surely.
+chance of ``RECALL``; closer pairs are found more surely. Codes are taken after the mean
+is subtracted, which widens angles where vectors share a common direction, so the widened
+angle is what counts.
 
 Equal vectors are compared once. A crowded cell is split into blocks, and blocks are
 compared pair by pair, each in a group of bounded size. Groups return counts and
@@ -32,6 +34,8 @@ from hubgraph.sources.tables import read_table
 MIN_COSINE, RECALL = 0.95, 0.95
 #: Vectors the rotations are learned on, vectors in a block, and table entries in a task's group.
 SAMPLE, BLOCK, GROUP = 20_000, 1024, 20_000
+#: Above this number of tables, shorter substrings find the same pairs with less data and more comparisons.
+MOST_TABLES = 32
 
 
 def learn_rotation(vectors: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
@@ -45,18 +49,29 @@ def learn_rotation(vectors: np.ndarray, seed: int, rounds: int = 30) -> np.ndarr
     return axes @ rotation
 
 
-def table_plan(rows: int, dims: int) -> tuple[int, int]:
-    """Bits per table, growing with the logarithm of the rows, and the number of tables for ``RECALL``."""
-    bits = max(1, min(dims, 48, math.ceil(math.log2(max(rows, 256)))))
-    same = (1 - math.acos(MIN_COSINE) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - RECALL) / math.log(1 - same))
+def centred_angle(centred: np.ndarray) -> float:
+    """The angle that pairs at ``MIN_COSINE`` have after centring; all but a few vectors near the mean have a smaller one."""
+    spread = np.quantile((centred**2).sum(axis=1), 1 - RECALL)
+    return math.acos(max(-1.0, 1 - (1 - MIN_COSINE) / max(spread, 1e-12)))
+
+
+def table_plan(rows: int, dims: int, angle: float) -> tuple[int, int]:
+    """Bits per table, growing with the logarithm of the rows, and the number of tables for ``RECALL``.
+
+    With 0 bits all vectors share one cell, and every pair is compared.
+    """
+    for bits in range(max(1, min(dims, 48, math.ceil(math.log2(max(rows, 256))))), 0, -1):
+        same = (1 - angle / math.pi) ** bits
+        if 1 - (1 - same) ** MOST_TABLES >= RECALL:
+            return bits, math.ceil(math.log(1 - RECALL) / math.log(1 - same))
+    return 0, 1
 
 
 def hash_codes(vectors: np.ndarray, mean: np.ndarray, rotations: list[np.ndarray], bits: int, tables: int) -> np.ndarray:
     """One integer per vector and table."""
     weights = 1 << np.arange(bits, dtype=np.int64)
     signs = [(vectors - mean) @ r > 0 for r in rotations]
-    pieces = [s[:, i : i + bits] @ weights for s in signs for i in range(0, s.shape[1] - bits + 1, bits)]
+    pieces = [s[:, i : i + bits] @ weights for s in signs for i in range(0, s.shape[1] - bits + 1, max(bits, 1))]
     return np.column_stack(pieces[:tables])
 
 
@@ -114,8 +129,8 @@ def link_vectors(embeddings: DataFrame) -> DataFrame:
     )
     sample = _unit(np.array([r["vector"] for r in distinct.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").toLocalIterator()]))
     mean = sample.mean(axis=0)
-    bits, tables = table_plan(distinct.count(), length["dims"])
-    per_rotation = length["dims"] // bits
+    bits, tables = table_plan(distinct.count(), length["dims"], centred_angle(sample - mean))
+    per_rotation = length["dims"] // max(bits, 1)
     rotations = [learn_rotation(sample - mean, seed) if len(sample) > 1 else np.eye(len(mean)) for seed in range(-(-tables // per_rotation))]
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

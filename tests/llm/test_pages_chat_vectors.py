@@ -42,3 +42,14 @@ def test_vector_links(spark):
     assert sum(r["n_links"] for r in found.values()) >= 0.9 * links.sum()
     assert all(found[i]["n_links"] <= n for i, n in enumerate(links[:200]))
     assert found[900]["component_id"] == 0 and all(found[i]["n_links"] == 0 and found[i]["component_id"] == i for i in (901, 902, 903, 904))
+
+
+def test_vector_links_with_a_common_direction(spark):
+    rng = np.random.default_rng(6)
+    first = rng.normal(size=(1500, 32)) / 32**0.5 + 1.5 * np.eye(32)[0]
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside = rng.normal(size=first.shape)
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    unit = np.vstack([first, 0.955 * first + (1 - 0.955**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)])
+    found = embedding_dedup.link_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<double>"))
+    assert found.agg({"n_links": "sum"}).first()[0] >= 0.95 * ((unit @ unit.T >= 0.95).sum() - len(unit))
