@@ -13,8 +13,9 @@ Equal vectors are compared once. A crowded cell is split into blocks, and blocks
 compared pair by pair, each in a group of bounded size. Groups return counts and
 component labels, never their pairs.
 
-Vectors that are null, zero, of another length than most, or that hold null or
-non-finite components link with nothing. Repeated rows link with each other.
+Vectors of different lengths never link; each length is indexed on its own. Vectors that
+are null, zero, or that hold null or non-finite components link with nothing. Repeated
+rows link with each other.
 """
 
 from __future__ import annotations
@@ -108,6 +109,15 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({k: np.concatenate(v) if v else np.empty(0, np.int64) for k, v in out.items()})
 
 
+def _code_plan(distinct: DataFrame, rows: int, dims: int) -> tuple[np.ndarray, list[np.ndarray], int, int]:
+    """What ``hash_codes`` needs for the vectors of one length, learned on a sample."""
+    sample = _unit(np.array([r["vector"] for r in distinct.where(F.size("vector") == dims).orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").toLocalIterator()]))
+    mean = sample.mean(axis=0)
+    bits, tables = table_plan(rows, dims, centred_angle(sample - mean))
+    per_rotation = dims // max(bits, 1)
+    return mean, [learn_rotation(sample - mean, seed) for seed in range(-(-tables // per_rotation))], bits, tables
+
+
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
@@ -119,43 +129,45 @@ def link_vectors(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     fine = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists("vector", lambda x: x != 0)
     usable = rows.where(fine)
-    length = usable.groupBy(F.size("vector").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    if length is None:
+    if usable.isEmpty():
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     distinct = _stored(
-        usable.where(F.size("vector") == length["dims"]).groupBy("vector").agg(F.min("vec_id").alias("lowest"), F.count("*").alias("copies"))
+        usable.groupBy("vector").agg(F.min("vec_id").alias("lowest"), F.count("*").alias("copies"))
         .withColumn("id", F.monotonically_increasing_id()),
         "distinct-vectors",
     )
-    sample = _unit(np.array([r["vector"] for r in distinct.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").toLocalIterator()]))
-    mean = sample.mean(axis=0)
-    bits, tables = table_plan(distinct.count(), length["dims"], centred_angle(sample - mean))
-    per_rotation = length["dims"] // max(bits, 1)
-    rotations = [learn_rotation(sample - mean, seed) if len(sample) > 1 else np.eye(len(mean)) for seed in range(-(-tables // per_rotation))]
+    # The few vectors of a rare length share one cell, and all their pairs are compared.
+    lengths = distinct.groupBy(F.size("vector").alias("dims")).count().where(F.col("count") > BLOCK).collect()
+    plans = {n["dims"]: _code_plan(distinct, n["count"], n["dims"]) for n in lengths}
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                codes = hash_codes(_unit(_matrix(batch["vector"], batch.num_rows)), mean, rotations, bits, tables)
-                yield pa.RecordBatch.from_arrays([batch["id"], batch["copies"], batch["vector"], pa.array(list(codes), pa.list_(pa.int64()))], ["id", "copies", "vector", "codes"])
-
-    codes = _stored(distinct.select("id", "copies", "vector").mapInArrow(coded, "id long, copies long, vector array<double>, codes array<long>"), "vector-codes")
+            all_dims = batch["dims"].to_numpy()
+            for dims in np.unique(all_dims):
+                part = batch.take(pa.array(np.flatnonzero(all_dims == dims)))
+                codes = np.zeros((part.num_rows, 1), np.int64)
+                if dims in plans:
+                    codes = hash_codes(_unit(_matrix(part["vector"], part.num_rows)), *plans[dims])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(codes), pa.list_(pa.int64()))], [*part.schema.names, "codes"])
+
+    sized = distinct.select("id", "copies", "vector", F.size("vector").alias("dims"))
+    codes = _stored(sized.mapInArrow(coded, "id long, copies long, vector array<double>, dims int, codes array<long>"), "vector-codes")
     entries = codes.select("*", F.posexplode("codes").alias("at", "code"))
-    cells = _stored(entries.groupBy("at", "code").agg(F.count("*").alias("members")).where("members > 1"), "code-cells")
+    cells = _stored(entries.groupBy("dims", "at", "code").agg(F.count("*").alias("members")).where("members > 1"), "code-cells")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     paired = (
-        entries.join(cells, ["at", "code"]).withColumn("blocks", blocks).withColumn("own", own)
+        entries.join(cells, ["dims", "at", "code"]).withColumn("blocks", blocks).withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("cell", F.xxhash64("at", "code", F.least("own", "other"), F.greatest("own", "other")))
+        .withColumn("cell", F.xxhash64("dims", "at", "code", F.least("own", "other"), F.greatest("own", "other")))
         # 1 and 2 tell the two blocks apart; a block compared with itself has 0.
         .withColumn("side", F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2))
     )
     total = cells.agg(F.sum(F.col("members") * blocks)).first()[0] or 0
     groups = max(2 * embeddings.sparkSession.sparkContext.defaultParallelism, total // GROUP + 1)
     found = _stored(
-        paired.select("id", "copies", "vector", "codes", "at", "cell", "side", F.pmod("cell", F.lit(groups)).alias("group"))
-        .groupBy("group").applyInArrow(_compare, "id long, links long, label long"),
+        paired.select("id", "copies", "vector", "dims", "codes", "at", "cell", "side", F.pmod("cell", F.lit(groups)).alias("group"))
+        .groupBy("dims", "group").applyInArrow(_compare, "id long, links long, label long"),
         "vector-links",
     )
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -53,3 +53,9 @@ def test_vector_links_with_a_common_direction(spark):
     unit = np.vstack([first, 0.955 * first + (1 - 0.955**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)])
     found = embedding_dedup.link_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<double>"))
     assert found.agg({"n_links": "sum"}).first()[0] >= 0.95 * ((unit @ unit.T >= 0.95).sum() - len(unit))
+
+
+def test_vector_links_of_every_length(spark):
+    rows = [(i, [1.0, float(i % 2), 0.0]) for i in range(4)] + [(10, [1.0, 0.0]), (11, [2.0, 0.01]), (12, [0.0, 1.0]), (13, [3.0])]
+    found = embedding_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {0: (1, 0), 1: (1, 1), 2: (1, 0), 3: (1, 1), 10: (1, 10), 11: (1, 10), 12: (0, 12), 13: (0, 13)}
