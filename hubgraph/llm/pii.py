@@ -88,24 +88,31 @@ def _located(text: Column, kind: Kind, order: int) -> Column:
         lambda m, gap: F.struct(F.length(gap).alias("gap"), F.length(m).alias("length"), m.alias("match"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before")),
     )
 
+    def last_chars(*texts: Column) -> Column:
+        return F.right(F.concat(*texts), F.lit(CONTEXT_CHARS))
+
     def placed(block: Column, start: Column) -> Column:
         def step(state: Column, piece: Column) -> Column:
             at = state["end"] + piece["gap"]
+            before = last_chars(state["before"], piece["before"])
             span = F.struct(
                 at.alias("start"), F.lit(order).alias("order"), (at + piece["length"]).alias("end"),
-                (F.lit(kind.score) + F.when(F.lower(piece["before"]).rlike(rf"\b(?:{kind.context})"), CONTEXT_BONUS).otherwise(0.0)).alias("score"), piece["match"].alias("match"),
+                (F.lit(kind.score) + F.when(F.lower(before).rlike(rf"\b(?:{kind.context})"), CONTEXT_BONUS).otherwise(0.0)).alias("score"), piece["match"].alias("match"),
             )
-            return F.struct((at + piece["length"]).alias("end"), F.concat(state["spans"], F.array(span)).alias("spans"))
+            return F.struct((at + piece["length"]).alias("end"), last_chars(before, piece["match"]).alias("before"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
         none = F.array().cast("array<struct<start:int,order:int,end:int,score:double,match:string>>")
-        return F.aggregate(block, F.struct(start.alias("end"), none.alias("spans")), step, lambda state: state["spans"])
+        return F.aggregate(block, F.struct(start["end"].alias("end"), start["before"].alias("before"), none.alias("spans")), step, lambda state: state["spans"])
 
     def in_blocks(all_pieces: Column) -> Column:
         firsts = F.sequence(F.lit(0), F.floor((F.size(all_pieces) - 1) / BLOCK).cast("int"))
         blocks = F.transform(firsts, lambda i: F.slice(all_pieces, i * BLOCK + 1, F.lit(BLOCK)))
         lengths = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda total, p: total + p["gap"] + p["length"]))
         starts = F.aggregate(lengths, F.array(F.lit(0)), lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
-        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), placed))
+        # A full block is longer than the context, so what stands before the next one lies within it.
+        tails = F.transform(blocks, lambda b: F.aggregate(b, F.lit(""), lambda tail, p: last_chars(tail, p["before"], p["match"])))
+        begins = F.zip_with(starts, F.concat(F.array(F.lit("")), tails), lambda end, before: F.struct(end.alias("end"), before.alias("before")))
+        return F.flatten(F.zip_with(blocks, F.slice(begins, 1, F.size(blocks)), placed))
 
     spans = F.get(F.transform(F.array(pieces), in_blocks), F.lit(0))
     wanted = F.filter(spans, lambda s: (s["score"] >= MIN_SCORE) & (kind.valid(s["match"]) if kind.valid else F.lit(True)))

@@ -95,6 +95,13 @@ def test_personal_data(spark, odd_docs):
     assert all(r["spans"] == [] for r in pii.find_personal_data(odd_docs).collect())
 
 
+def test_personal_data_in_lists(spark):
+    # Well-known invalid numbers, in lists made up for the test; the last text has more of them than are located together.
+    texts = ["SSN: 078-05-1120, 219-09-9999", "SSN 078-05-1120" + " " * 40 + "219-09-9999", "219-09-9999 " * 255 + "ssn 078-05-1120 219-09-9999"]
+    found = pii.find_personal_data(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[(s["start"], s["end"]) for s in r["spans"]] for r in found] == [[(5, 16), (18, 29)], [(4, 15)], [(3064, 3075), (3076, 3087)]]
+
+
 def test_toxicity(spark, tables_dir, odd_docs):
     grammar = toxicity.Grammar(dict.fromkeys(toxicity.INSULTS, 3.0), {})
     plain, negated, reported = (grammar.features(t)[0] for t in ("you are an idiot", "you are not an idiot", "he said you are an idiot"))
