@@ -28,14 +28,17 @@ from hubgraph.operators.numbering import number_sorted_rows
 from hubgraph.session import scratch_dir
 from hubgraph.sources.tables import read_table
 
+#: A tag reaches to the first ``>`` outside attribute values. A quote that never closes counts as a plain character.
+#: A tag cut off by ``<`` or the page's end is matched too, so that no part of a page is read twice.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:\"[^\"<]*+\"|\"[^\"]{0,2000}\"|'[^'<]*+'|[^<>\"'])*)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^<>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s<>\"'][^\s<>]*+)?+)*+)(?P<closed>>?+)"
     r"|<[!?][^>]*+>",
     re.S | re.I,
 )
-ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Every attribute value, with a name if it is one that tells what an element holds.
+ATTRIBUTE = re.compile(r"(\b(?:class|id|role)\s*+)?=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++))", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements, and words in class, id or role, that hold no article text.
@@ -66,6 +69,8 @@ def page_lines(page: str | None) -> list[tuple[int, str]]:
         words.clear()
 
     for found in MARKUP.finditer(page):
+        if found["tag"] and not found["closed"]:
+            continue
         if not hidden:
             words.append(page[at : found.start()])
         at, tag = found.end(), (found["tag"] or "").lower()
@@ -87,7 +92,7 @@ def page_lines(page: str | None) -> list[tuple[int, str]]:
         mains = [m for m in mains if m[1] > 0]
         if closes or tag in ("html", "body"):
             continue
-        names = {n for value in ATTRIBUTE.findall(found["attributes"]) for n in re.split(r"[^a-z]+", "".join(value).lower())}
+        names = {n for name, *value in ATTRIBUTE.findall(found["attributes"]) if name for n in re.split(r"[^a-z]+", "".join(value).lower())}
         if tag in ("article", "main") or "main" in names:
             mains.append([tag, 1, MARKED])
         elif tag in LEFT_OUT or (tag == "header" and not mains) or (names & LEFT_OUT_NAMES and not names & MAIN_NAMES):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from hubgraph.llm import chat_format, embedding_dedup, html_text
@@ -13,6 +15,21 @@ def test_page_text_by_markup():
     assert html_text.main_text(None) == html_text.main_text("<p>") == ""
 
 
+def test_page_text_with_markup_in_attributes():
+    inner = "<p class=ad>x > y</p>" * 200
+    page = f"""<div class="ad" data-a="{inner}">buy</div><article data-b='{inner}'><p title=Bob's>a</p><p title="5"">b</p>1 <b and 2</article>end"""
+    assert html_text.main_text(page) == "a b 1 <b and 2"
+    assert html_text.main_text('<p>a</p><p title="b>c</p><p>d') == "a c d"
+
+
+def test_page_text_of_broken_tags_takes_linear_time():
+    # Deliberately broken markup, made up for the test: tags that open inside each other's quotes and never close.
+    for piece in ('<a "="', "<a '=\"", '<a b="', "<a "):
+        started = time.process_time()
+        html_text.main_text(piece * 200_000)
+        assert time.process_time() - started < 10
+
+
 def test_page_text_by_comparing_pages(spark):
     page = "<div>Site name</div><p>{0} first</p><p>{0} second line of text</p><div>Imprint</div>"
     rows = [(i, f"http://h.example/a/{i}", page.format(i)) for i in range(3)] + [(7, None, None), (8, "http://other.example/", page.format(8))]
