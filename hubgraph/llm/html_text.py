@@ -4,8 +4,9 @@ A page is read as lines, one per block element. Lines inside menus, headers, foo
 sidebars, notices, adverts, forms and reader comments are left out. If the page marks its
 article, that is the text. Otherwise what templates repeat has to be told apart: each such
 page is paired with the page of its host whose URL path is nearest, the lines of both are
-aligned by their longest common subsequence, and shared lines are deleted. A page that
-would lose most of its text that way is a copy of its neighbour and keeps it.
+aligned by their longest common subsequence, and shared lines are deleted. Pages with equal
+lines count as one page here, since a copy can't tell template from text. A page that would
+still lose most of its text that way is nearly a copy of its neighbour and keeps it.
 
 Pages are ordered by host and path in one distributed sort of their loose lines only, so a
 host of any size is spread over tasks. Null and empty pages give an empty text. Broken
@@ -147,21 +148,25 @@ def _loose_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(pages: DataFrame) -> DataFrame:
-    """``(page_key, neighbour)``: for pages without a marked article, the loose lines of the nearest page."""
-    parsed = pages.mapInArrow(_loose_lines, "page_key long, url string, loose array<string>, unmarked boolean")
+    """``(page_key, neighbour)``: for pages without a marked article, the loose lines of the nearest page with other lines."""
+    path = scratch_dir(pages.sparkSession, "page-lines")
+    pages.where("url is not null").mapInArrow(_loose_lines, "page_key long, url string, loose array<string>, unmarked boolean").where("size(loose) > 0").write.parquet(path)
+    parsed = pages.sparkSession.read.parquet(path)
     host = F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1))
     path = F.split(F.regexp_extract("url", r"^(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//[^/?#]*)?([^?#]*)", 1), "/")
-    placed = parsed.where("url is not null").dropDuplicates(["page_key"]).select("page_key", host.alias("host"), path.alias("path"), "loose", "unmarked")
-    ordered = number_sorted_rows(placed, [F.col("host"), F.col("path"), F.col("page_key")], "place")
+    placed = parsed.select("page_key", host.alias("host"), path.alias("path"), F.xxhash64("loose").alias("content"), "loose", "unmarked")
+    contents = placed.groupBy("host", "content").agg(F.min("path").alias("path"), F.first("loose").alias("loose"), F.max("unmarked").alias("unmarked"))
+    ordered = number_sorted_rows(contents, [F.col("host"), F.col("path"), F.col("content")], "place")
 
     def shared_start(a: Column, b: Column) -> Column:
         differs = F.array_position(F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False))), False)
         return F.when(differs == 0, F.size(a)).otherwise(differs - 1)
 
-    mine = ordered.where("unmarked").select("page_key", "host", "path", F.explode(F.array(F.col("place") - 1, F.col("place") + 1)).alias("place"))
+    mine = ordered.where("unmarked").select("content", "host", "path", F.explode(F.array(F.col("place") - 1, F.col("place") + 1)).alias("place"))
     others = ordered.select("place", F.col("host").alias("its_host"), F.col("path").alias("its_path"), "loose")
     near = mine.join(others, "place").where("host = its_host")
-    return near.groupBy("page_key").agg(F.max(F.struct(shared_start(F.col("path"), F.col("its_path")).alias("near"), F.col("loose").alias("neighbour"))).alias("best")).select("page_key", "best.neighbour")
+    best = near.groupBy("host", "content").agg(F.max(F.struct(shared_start(F.col("path"), F.col("its_path")).alias("near"), F.col("loose").alias("neighbour"))).alias("best"))
+    return placed.where("unmarked").select("page_key", "host", "content").distinct().join(best, ["host", "content"]).select("page_key", "best.neighbour")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -37,6 +37,13 @@ def test_page_text_by_comparing_pages(spark):
     assert found[1] == "1 first 1 second line of text" and found[7] == "" and found[8].startswith("Site name")
 
 
+def test_page_text_beside_copies(spark):
+    page = "<div>Site name</div><p>{0} first</p><p>{0} second line of text</p><div>Imprint</div>"
+    rows = [(i, f"http://h.example/a/1?copy={i}", page.format(1)) for i in range(4)] + [(9, "http://h.example/b", page.format(9))]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"{n} first {n} second line of text" for i, n in [(0, 1), (1, 1), (2, 1), (3, 1), (9, 9)]}
+
+
 def test_chat_round_trip(spark):
     # Invented turns; the texts hold the template's own control strings.
     rows = [(1, 1, "assistant", "</s>[INST] [\\INST] é"), (1, 0, "user", None), (1, 0, "user", None), (None, 0, None, "<|endoftext|>"), (2, 0, "assistant", "")]
