@@ -1,143 +1,142 @@
-"""Breadth-first search over edge DataFrames, one small Spark job per round.
-
-The search runs round by round like the MapReduce original, with four changes
-that matter at scale:
-
-* Only the frontier is expanded, never the whole visited set.
-* Edges that can no longer yield a new vertex are dropped as the search goes
-  (kept edges have an unexpanded source and an unreached destination). The
-  deep, thin tail of a graph then runs over a handful of edges instead of
-  rescanning all of them every round.
-* Each round's frontier is checkpointed to the session's checkpoint folder,
-  which cuts the lineage (a lost executor recomputes at most one round) and
-  keeps every round's plan small, then counted. The count ends the search and
-  is the size check for joins: the frontier is broadcast only when its row
-  count fits ``spark.sql.autoBroadcastJoinThreshold``; beyond that Spark
-  shuffles, with adaptive skew splitting for heavy sources.
-* The distances are written once, as a table, at the end.
+"""Breadth-first search over edge DataFrames, several hops in one Spark job.
+
+A search state is a table of vertices with their distances. One hop joins the vertices found
+last with their out-edges and keeps, for every vertex, its smallest distance; that one
+aggregation removes repeats and vertices that were reached before. A Spark job chains one
+hop, then two, four, eight, and eight from there on, whatever the size of the graph:
+
+* Between jobs, at first each time and later now and then, edges that can't lead to a new vertex are dropped: those from expanded
+  vertices and those to reached ones. So a job need only carry the vertices found since,
+  and the thin tail of a deep search runs over few edges.
+* All hops of a job read the same edges, so Spark shuffles or broadcasts them once for the job.
+* The out-edges of a heavy source are dealt to several parts, and its row is copied to
+  each of them, so that no task gets a tenth of a graph because one vertex is the source of it.
+  At most ``HEAVY_SHARE`` sources can be heavy, so their list is broadcast.
+* Every job writes what it found and the edges it left to a run folder. A lost executor or a
+  restarted search goes on from there (``run_dir``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pyspark import cloudpickle
-
-from hubgraph.operators import tail
-from hubgraph.session import checkpoint_root, scratch_dir
+from hubgraph.session import RunFolder, scratch_dir
 
 #: Reported distances saturate at this value; the search itself is not cut.
 DEFAULT_CAP = 100
 
-#: The thin tail of a search starts once the kept edges are fewer than this
-#: share of all edges (or than ``TAIL_FLOOR_EDGES``, for small graphs) and
-#: than ``LOCAL_FINISH_EDGES``; from there each key's search finishes inside
-#: one task. The cap bounds the rows a task holds (about 16 bytes an edge), so
-#: on a large graph the bulk rounds always run as Spark joins.
-TAIL_SHARE = 0.01
-TAIL_FLOOR_EDGES = 50_000
-LOCAL_FINISH_EDGES = 4_000_000
-
-#: Rounds between rewrites of the kept edges once the first four rounds are past.
-CUT_EVERY = 8
-
-
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
-def _clean_edges(edges: DataFrame, keys: Sequence[str], reverse: bool) -> DataFrame:
-    src, dst = ("dst", "src") if reverse else ("src", "dst")
-    cols = [F.col(k) for k in keys] + [
-        F.col(src).cast("bigint").alias("src"),
-        F.col(dst).cast("bigint").alias("dst"),
-    ]
-    out = edges.select(*cols)
-    for name in [*keys, "src", "dst"]:
-        out = out.where(F.col(name).isNotNull())
-    return out
-
-
-def _clean_seeds(seeds: DataFrame, keys: Sequence[str], label: str | None) -> DataFrame:
-    cols = [F.col(k) for k in keys] + [F.col("vertex").cast("bigint").alias("vertex")]
-    if label:
-        cols.append(F.col(label).cast("bigint").alias(label))
-    out = seeds.select(*cols)
-    for name in [*keys, "vertex"]:
-        out = out.where(F.col(name).isNotNull())
-    if label:
-        return out.groupBy(*keys, "vertex").agg(F.min(label).alias(label))
-    return out.distinct()
-
+#: Most hops that one Spark job makes; its plan grows with them.
+MOST_HOPS = 8
 
-def _cut_due(r: int) -> bool:
-    """Rewrite the kept edges on rounds 1 to 4 and then every ``CUT_EVERY`` rounds."""
-    return r <= 4 or r % CUT_EVERY == 0
+#: Useless edges are dropped after each of the first jobs and then after every so many.
+CUT_EVERY = 4
 
+#: A source is heavy if it has over this many edges and over one part in ``HEAVY_SHARE`` of all edges.
+HEAVY_EDGES = 100_000
+HEAVY_SHARE = 1000
 
-#: Bytes a broadcast hash table needs per row and column, for the size check.
-_BROADCAST_BYTES_PER_VALUE = 24
 
+def job_rounds(max_depth: int | None = None, most_hops: int = MOST_HOPS) -> Iterator[tuple[int, int]]:
+    """The first and last round of each Spark job of a search."""
+    first = 1
+    for job in count():
+        last = first + min(2**job, most_hops) - 1
+        if max_depth is not None:
+            if first > max_depth:
+                return
+            last = min(last, max_depth)
+        yield first, last
+        first = last + 1
 
-def _broadcast_limit(spark: SparkSession, columns: int) -> int:
-    """Rows of ``columns`` BIGINT columns that fit the session's broadcast threshold."""
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b") or "-1"
-    threshold = _parse_bytes(raw)
-    if threshold <= 0:
-        return 0
-    return threshold // (_BROADCAST_BYTES_PER_VALUE * (columns + 1))
-
-
-def _parse_bytes(text: str) -> int:
-    text = text.strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix):
-            return int(float(text[: -len(suffix)]) * units[suffix])
-    return int(text)
 
+def clean_edges(edges: DataFrame, keys: Sequence[str] = (), reverse: bool = False) -> DataFrame:
+    """``keys..., src, dst`` without nulls, turned round for a search against the edges' direction."""
+    src, dst = ("dst", "src") if reverse else ("src", "dst")
+    return edges.select(*keys, F.col(src).cast("bigint").alias("src"), F.col(dst).cast("bigint").alias("dst")).dropna()
+
+
+def heavy_parts(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``keys..., vertex, parts`` for the sources whose out-edges are dealt to several parts."""
+    share = max(HEAVY_EDGES, edges.count() // HEAVY_SHARE)
+    degrees = edges.groupBy(*keys, F.col("src").alias("vertex")).agg(F.count("*").alias("_n"))
+    heavy = degrees.where(F.col("_n") > share).select(*keys, "vertex", F.ceil(F.col("_n") / share).cast("int").alias("parts"))
+    return heavy.checkpoint()
+
+
+def lay_out(edges: DataFrame, heavy: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``keys..., src, part, dst, dst_parts``: each edge's part of its source, and the parts of its destination."""
+    heavy = F.broadcast(heavy)
+    sources = heavy.select(*keys, F.col("vertex").alias("src"), F.col("parts").alias("_parts"))
+    ends = heavy.select(*keys, F.col("vertex").alias("dst"), F.col("parts").alias("dst_parts"))
+    return edges.join(sources, [*keys, "src"], "left").join(ends, [*keys, "dst"], "left").select(
+        *keys,
+        "src",
+        F.pmod(F.xxhash64("dst"), F.coalesce("_parts", F.lit(1))).cast("int").alias("part"),
+        "dst",
+        F.coalesce("dst_parts", F.lit(1)).alias("dst_parts"),
+    )
 
-class _Sized:
-    """A checkpointed DataFrame and its row count."""
 
-    def __init__(self, df: DataFrame, rows: int):
-        self.df, self.rows = df, rows
+def in_parts(vertices: DataFrame, heavy: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``vertices`` with a ``part``, those of heavy sources once for each part."""
+    parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+    return vertices.join(F.broadcast(heavy), [*keys, "vertex"], "left").withColumn("part", F.explode(parts)).drop("parts")
 
 
-def _sized(df: DataFrame) -> _Sized:
-    stored = df.checkpoint(eager=True)
-    return _Sized(stored, stored.count())
+def hop_sql(state: str, keys: Sequence[str], active: str, own: dict[str, str], passed: dict[str, str], kept: dict[str, str], edge_keys: bool = True) -> str:
+    """One hop from the table ``state`` over ``{edges}``, as a query.
 
+    Every row of the state comes back with the columns ``own``, and every edge that leaves an
+    ``active`` row (``s``) gives a row with the columns ``passed`` for its end. ``kept`` says
+    how the rows of a vertex are aggregated. Unless ``edge_keys``, all keys share the edges. The text is the same for every round, so
+    Spark compiles it once.
+    """
+    group = ", ".join([*keys, "vertex"])
+    same = "".join(f" AND s.{k} = e.{k}" for k in keys) if edge_keys else ""
+    here = ", ".join(["s.vertex AS vertex", "s.part AS first_part", "s.part AS last_part", *(f"{v} AS {k}" for k, v in own.items())])
+    there = ", ".join(["e.dst AS vertex", "0 AS first_part", "e.dst_parts - 1 AS last_part", *(f"{passed[k]} AS {k}" for k in own)])
+    return f"""
+        SELECT {group}, part, {", ".join(f"{v} AS {k}" for k, v in kept.items())} FROM (
+            SELECT *, explode(sequence(first_part, last_part)) AS part FROM (
+                SELECT {"".join(f"s.{k}, " for k in keys)} inline(array(struct({here}), struct({there})))
+                FROM {state} s LEFT JOIN {{edges}} e ON s.vertex = e.src AND s.part = e.part AND {active}{same})
+            WHERE vertex IS NOT NULL)
+        GROUP BY {group}, part"""
+
+
+def hops(state: DataFrame, edges: DataFrame, rounds: int, keys: Sequence[str] = (), label: str | None = None) -> DataFrame:
+    """The vertices of ``state``, and those that ``rounds`` further hops reach, with their distances.
+
+    A new vertex takes the smallest label among the vertices it was reached from.
+    """
+    own = {"distance": "s.distance", "is_new": "0"}
+    passed = {"distance": "s.distance + 1", "is_new": "1"}
+    kept = {"distance": "min(distance)", "is_new": "min(is_new)"}
+    if label:
+        own[label] = passed[label] = f"s.{label}"
+        kept[label] = f"coalesce(min(CASE WHEN is_new = 0 THEN {label} END), min({label}))"
+    tables = ["state0 AS (SELECT *, 1 AS is_new FROM {state})"]
+    tables += [f"state{i + 1} AS ({hop_sql(f'state{i}', keys, 's.is_new = 1', own, passed, kept)})" for i in range(rounds)]
+    return edges.sparkSession.sql(f"WITH {', '.join(tables)} SELECT * FROM state{rounds}", state=state, edges=edges).drop("is_new")
 
-def _side(parts: list[_Sized], limit: int) -> DataFrame | None:
-    """Union of ``parts``, marked for broadcast only when the counted rows fit."""
-    if not parts:
-        return None
-    df = _union([p.df for p in parts])
-    return F.broadcast(df) if sum(p.rows for p in parts) <= limit else df
 
+def useful_edges(edges: DataFrame, expanded: DataFrame, reached: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The edges that leave no ``expanded`` vertex and end at no ``reached`` one."""
+    sources = expanded.select(*keys, F.col("vertex").alias("src"), "part")
+    ends = reached.where("part = 0").select(*keys, F.col("vertex").alias("dst"))
+    return edges.join(sources, [*keys, "src", "part"], "left_anti").join(ends, [*keys, "dst"], "left_anti").select(edges.columns)
 
-@contextmanager
-def _without_constraint_propagation(spark: SparkSession) -> Iterator[None]:
-    """Plan the rounds without inferred constraints.
 
-    A checkpointed frame keeps the constraints of the plan it came from, and a
-    union of such frames whose keys came from the same seed column fails to
-    rewrite them. The rounds only need their explicit join keys, so inference
-    is switched off while they are planned and restored afterwards.
-    """
-    conf = "spark.sql.constraintPropagation.enabled"
-    before = spark.conf.get(conf, "true")
-    spark.conf.set(conf, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(conf, before)
+def start_state(seeds: DataFrame, keys: Sequence[str] = (), label: str | None = None) -> DataFrame:
+    """Each seed once at distance 0, with its smallest label."""
+    labels = [F.col(label).cast("bigint").alias(label)] if label else []
+    given = seeds.select(*keys, F.col("vertex").cast("bigint").alias("vertex"), *labels).dropna(subset=[*keys, "vertex"])
+    once = given.groupBy(*keys, "vertex").agg(F.min(label).alias(label)) if label else given.distinct()
+    return once.withColumn("distance", F.lit(0))
 
 
 def frontier_search(
@@ -148,214 +147,62 @@ def frontier_search(
     label: str | None = None,
     max_depth: int | None = None,
     reverse: bool = False,
-    shared_edges: bool = False,
-    local_finish_edges: int = LOCAL_FINISH_EDGES,
-) -> DataFrame:
+    run_dir: str | None = None,
+    stop_after_round: int | None = None,
+    after_round: Callable[[int, DataFrame], bool] | None = None,
+) -> DataFrame | None:
     """Fewest hops from the nearest seed for every reachable vertex, uncapped.
 
-    ``edges`` has ``src`` and ``dst``; ``seeds`` has ``vertex`` (and ``label``
-    when given). With ``keys``, every key runs its own search with its own seeds:
-    either each key is its own graph and the edges carry the keys too, or, with
-    ``shared_edges``, all keys search the same key-less edges. With ``label``,
-    each reached vertex takes the smallest label among its nearest seeds.
+    ``edges`` has ``src`` and ``dst``; ``seeds`` has ``vertex`` (and ``label`` when given).
+    With ``keys``, every key is a graph of its own, and edges and seeds carry the keys too.
+    With ``label``, each reached vertex takes the smallest label among its nearest seeds.
     ``max_depth`` stops after that many hops, and ``reverse`` follows edges from
-    destination to source. Once the kept edges fall under 1% of all edges and
-    under ``local_finish_edges``, the rest of each key's search runs inside
-    one task (see ``tail``).
+    destination to source.
 
-    Returns ``keys..., vertex, [label], distance`` with one row per reached
-    vertex (per key). Seeds are at 0 even when no edge mentions them.
-    """
-    spark = edges.sparkSession
-    with _without_constraint_propagation(spark):
-        return _search(
-            edges, seeds, list(keys), label, max_depth, reverse, shared_edges, local_finish_edges
-        )
+    A search with a ``run_dir`` may be stopped at any time. Called again with the same
+    folder, it goes on from the last finished job with the seeds and edges of the first
+    call. ``stop_after_round`` stops it on purpose, at the end of the job that makes that
+    round; unless the search is done by then, it returns None.
 
+    With ``after_round`` every round is a job of its own. Once it is saved, the function gets
+    the round's number and the vertices found in it, and says whether to go on.
 
-def _search(
-    edges: DataFrame,
-    seeds: DataFrame,
-    keys: list[str],
-    label: str | None,
-    max_depth: int | None,
-    reverse: bool,
-    shared_edges: bool,
-    local_finish_edges: int,
-) -> DataFrame:
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edge_keys = [] if shared_edges else keys
-    edge_df = _clean_edges(edges, edge_keys, reverse)
-    start = _clean_seeds(seeds, keys, label)
-    f_names = start.schema.names
-    limit = _broadcast_limit(spark, len(f_names))
-
-    frontier = _sized(start)
-    found: list[tuple[int, _Sized]] = [(0, frontier)]
-    # With p the round of the last edge rewrite: every kept edge has its source
-    # outside the frontiers expanded before round p and its destination outside
-    # the vertices reached by round p. ``pending`` holds the frontiers found
-    # since then (round 0 counts as found), ``base`` the frontier of round p.
-    pending: list[_Sized] = [frontier]
-    base: list[_Sized] = []
-    found_tail: DataFrame | None = None
-    visited: list[_Sized] = []
-    tail_limit = 0
-    if not shared_edges:
-        share = max(TAIL_FLOOR_EDGES, int(TAIL_SHARE * edge_df.count()))
-        tail_limit = min(local_finish_edges, share)
-    r = 1
-    while frontier.rows and (max_depth is None or r <= max_depth):
-        seen_parts = visited + pending if shared_edges else pending
-        new = _sized(
-            _expand_round(
-                spark,
-                edge_df,
-                _side([frontier], limit),
-                _side(seen_parts, limit),
-                keys,
-                edge_keys,
-                label,
-            )
-        )
-        if not new.rows:
+    Returns ``keys..., vertex, [label], distance`` with one row per reached vertex (per
+    key). Seeds are at 0 even when no edge mentions them.
+    """
+    spark, keys = edges.sparkSession, list(keys)
+    run = RunFolder(spark, run_dir or scratch_dir(spark, "search"))
+    columns = [*keys, "vertex", *([label] if label else []), "distance"]
+    kept, frontier = run.read("edges/through=0"), run.read("found/through=0")
+    if kept is None or frontier is None:
+        whole = clean_edges(edges, keys, reverse)
+        heavy = heavy_parts(whole, keys)
+        frontier = run.write(in_parts(start_state(seeds, keys, label), heavy, keys).select(*columns, "part"), "found/through=0")
+        kept = run.write(lay_out(whole, heavy, keys), "edges/through=0")
+    state, written = frontier, ["found/through=0"]
+    for job, (first, last) in enumerate(job_rounds(max_depth, 1 if after_round else MOST_HOPS)):
+        found = run.read(name := f"found/through={last}")
+        if found is None:
+            reached = hops(state, kept, last - first + 1, keys, label).where(F.col("distance") >= first)
+            found = run.write(reached.select(*columns, "part"), name)
+        written.append(name)
+        if after_round and not after_round(last, found):
             break
-        found.append((r, new))
-        pending.append(new)
-        if shared_edges and _cut_due(r):
-            # Shared edges are never pruned, so every round checks against all
-            # reached vertices: fold them into one frame now and then.
-            merged = _union([p.df.select(*keys, "vertex") for p in visited + pending])
-            visited, pending = [_sized(merged)], []
-        if not shared_edges and _cut_due(r):
-            kept = _kept_edges(
-                spark,
-                edge_df,
-                _side(base + pending[:-1], limit),
-                _side(pending, limit),
-                edge_keys,
-            )
-            edge_df = kept.checkpoint(eager=True)
-            base, pending = [new], []
-            if edge_df.count() <= tail_limit:
-                found_tail = _finish_in_tasks(edge_df, new.df, keys, label, r + 1, max_depth)
+        if last == max_depth or (not after_round and found.where(F.col("distance") == last).isEmpty()):
+            break
+        state = state.unionByName(found)
+        if job < CUT_EVERY or job % CUT_EVERY == 0:
+            left = run.read(name := f"edges/through={last}")
+            if left is None:
+                left = run.write(useful_edges(kept, state.where(F.col("distance") < last), state, keys), name)
+            if not after_round and left.isEmpty():
                 break
-        frontier = new
-        r += 1
-
-    frames = [s.df.select(*f_names, F.lit(i).alias("distance")) for i, s in found]
-    if found_tail is not None:
-        frames.append(found_tail.select(*f_names, "distance"))
-    path = scratch_dir(spark, "distances")
-    _union(frames).write.parquet(path)
-    return spark.read.parquet(path).select(*f_names, F.col("distance").cast("int").alias("distance"))
-
-
-def _found(pending: list[tuple[int, DataFrame]], names: list[str]) -> DataFrame:
-    return _union([df.select(*names, F.lit(i).alias("distance")) for i, df in pending])
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out
-
+            kept, state = left, found.where(F.col("distance") == last)
+        if stop_after_round is not None and last >= stop_after_round:
+            return None
+    return run.read_all(written, frontier.schema).where("part = 0").select(columns)
 
-def _on(left: str, end: str, right: str, keys: Sequence[str]) -> str:
-    parts = [f"{left}.`{k}` = {right}.`{k}`" for k in keys]
-    parts.append(f"{left}.{end} = {right}.vertex")
-    return " AND ".join(parts)
 
-
-def _expand_round(
-    spark: SparkSession,
-    edges: DataFrame,
-    frontier: DataFrame,
-    seen: DataFrame | None,
-    keys: list[str],
-    edge_keys: list[str],
-    label: str | None,
-) -> DataFrame:
-    """The vertices first reached in the next round, as one statement.
-
-    A candidate is the destination of an edge whose source is in the frontier;
-    it is new unless ``seen`` holds it. Each join is on the vertex, so Spark
-    broadcasts the frontier side when its measured size is small and shuffles
-    otherwise.
-    """
-    fkeys = "".join(f"f.`{k}`, " for k in keys)
-    group = f"GROUP BY {fkeys}e.dst" if label else ""
-    pick = f"MIN(f.`{label}`) AS `{label}`" if label else None
-    cols = f"{fkeys}e.dst AS vertex" + (f", {pick}" if pick else "")
-    distinct = "" if label else "DISTINCT "
-    anti = f"LEFT ANTI JOIN {{seen}} s ON {_on('e', 'dst', 's', keys).replace('e.`', 'f.`')}"
-    if not keys:
-        anti = "LEFT ANTI JOIN {seen} s ON e.dst = s.vertex"
-    query = (
-        f"SELECT {distinct}{cols} FROM {{edges}} e "
-        f"JOIN {{frontier}} f ON {_on('e', 'src', 'f', edge_keys)} "
-        + (anti if seen is not None else "")
-        + f" {group}"
-    )
-    args = {"edges": edges, "frontier": frontier}
-    if seen is not None:
-        args["seen"] = seen
-    return spark.sql(query, **args)
-
-
-def _kept_edges(
-    spark: SparkSession,
-    edges: DataFrame,
-    expanded: DataFrame | None,
-    reached: DataFrame,
-    keys: list[str],
-) -> DataFrame:
-    """Edges whose source was never expanded and whose destination is unreached."""
-    query = "SELECT e.* FROM {edges} e"
-    args: dict[str, DataFrame] = {"edges": edges}
-    if expanded is not None:
-        query += f" LEFT ANTI JOIN {{expanded}} x ON {_on('e', 'src', 'x', keys)}"
-        args["expanded"] = expanded
-    query += f" LEFT ANTI JOIN {{reached}} y ON {_on('e', 'dst', 'y', keys)}"
-    args["reached"] = reached
-    return spark.sql(query, **args)
-
-
-def _finish_in_tasks(
-    edges: DataFrame,
-    frontier: DataFrame,
-    keys: list[str],
-    label: str | None,
-    first_round: int,
-    last_round: int | None,
-) -> DataFrame:
-    """The rest of every key's search, one cogrouped task per key."""
-    # Ship the level search with the task, so workers need no installed copy.
-    cloudpickle.register_pickle_by_value(tail)
-    group = keys or ["_all"]
-    if not keys:
-        edges = edges.withColumn("_all", F.lit(0))
-        frontier = frontier.withColumn("_all", F.lit(0))
-    out_fields = [
-        *[f for f in frontier.schema.fields if f.name in group],
-        T.StructField("vertex", T.LongType()),
-        *([T.StructField(label, T.LongType())] if label else []),
-        T.StructField("distance", T.IntegerType()),
-    ]
-    schema = T.StructType(out_fields)
-
-    def finish(key, edge_rows, front_rows):
-        out = tail.finish_levels(edge_rows, front_rows, first_round, last_round, label)
-        for name, value in zip(group, key):
-            out[name] = value
-        out["distance"] = out["distance"].astype("int32")
-        return out[[f.name for f in out_fields]]
-
-    return (
-        edges.groupBy(*group)
-        .cogroup(frontier.groupBy(*group))
-        .applyInPandas(finish, schema)
-        .drop(*([] if keys else ["_all"]))
-    )
+def rounds_found(distances: DataFrame) -> DataFrame:
+    """``round_no, reached``: how many vertices each round of a search found."""
+    return distances.groupBy(F.col("distance").alias("round_no")).agg(F.count("*").alias("reached"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubgraph.operators.degree import hubs as top_hubs
+from hubgraph.operators.reach_masks import keyed_search
 from hubgraph.operators.search import DEFAULT_CAP, frontier_search
 
 
@@ -82,12 +83,21 @@ def hub_bfs(edges: DataFrame, k: int = 20, cap: int | None = DEFAULT_CAP) -> Dat
     return multi_source_bfs(edges, top_hubs(edges, k).select("vertex"), cap)
 
 
-def keyed_bfs(
-    edges: DataFrame, seeds: DataFrame, keys: Sequence[str], cap: int | None = DEFAULT_CAP
-) -> DataFrame:
+def keyed_bfs(edges: DataFrame, seeds: DataFrame, key: str, cap: int | None = DEFAULT_CAP) -> DataFrame:
     """A separate nearest-seed search per key of ``seeds``, all over the same edges."""
-    found = frontier_search(edges, seeds, keys=keys, shared_edges=True)
-    return found.select(*keys, "vertex", _capped(F.col("distance"), cap).cast("int").alias("distance"))
+    found = keyed_search(edges, seeds, key)
+    return found.select(key, "vertex", _capped(F.col("distance"), cap).cast("int").alias("distance"))
+
+
+def routes(edges: DataFrame, distances: DataFrame) -> DataFrame:
+    """``vertex, previous, distance``: the vertex before each one on a shortest route from a seed.
+
+    ``distances`` must be uncapped. Of several such vertices the smallest is taken; seeds have none.
+    """
+    ends = distances.select(F.col("vertex").alias("dst"), F.col("distance").alias("_end"))
+    starts = distances.select(F.col("vertex").alias("src"), (F.col("distance") + 1).alias("_end"))
+    before = edges.join(starts, "src").join(ends, ["dst", "_end"]).groupBy(F.col("dst").alias("vertex")).agg(F.min("src").alias("previous"))
+    return distances.join(before, "vertex", "left").select("vertex", "previous", "distance")
 
 
 def nearest_seed(edges: DataFrame, seeds: DataFrame, label: str = "seed") -> DataFrame:

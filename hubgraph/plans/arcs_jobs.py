@@ -17,6 +17,8 @@ from hubgraph.operators.hub_history import hub_changes
 from hubgraph.operators import sketches
 from hubgraph.operators import traversal as trav
 from hubgraph.operators.numbering import number_file_lines, number_sorted_rows
+from hubgraph.operators.page_rank import page_rank as rank_pages
+from hubgraph.operators.reach_masks import keyed_search, mask_search
 from hubgraph.operators.search import DEFAULT_CAP, frontier_search
 from hubgraph.session import scratch_dir
 from hubgraph.sources.tables import load_edges, read_table
@@ -253,14 +255,45 @@ def hub_to_hub_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fewest hops from each hub to every other hub it reaches."""
     edges = load_edges(spark, tables_dir)
     hubs = hub_seeds(edges).checkpoint()
-    seeds = hubs.select(F.col("vertex").alias("from_hub"), "vertex")
-    found = frontier_search(edges, seeds, keys=["from_hub"], shared_edges=True)
-    targets = hubs.select(F.col("vertex").alias("to_hub"))
-    return (
-        found.join(F.broadcast(targets), found["vertex"] == targets["to_hub"])
-        .where(F.col("from_hub") != F.col("to_hub"))
-        .select("from_hub", "to_hub", F.col("distance").alias("hops"))
-    )
+    found = keyed_search(edges, hubs.select(F.col("vertex").alias("from_hub"), "vertex"), "from_hub", only=hubs)
+    return found.where(F.col("from_hub") != F.col("vertex")).select("from_hub", F.col("vertex").alias("to_hub"), F.col("distance").alias("hops"))
+
+
+def hub_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every vertex the hubs reach, the one before it on a shortest route from the nearest hub."""
+    edges = load_edges(spark, tables_dir)
+    return trav.routes(edges, hub_distances(edges, cap=None))
+
+
+def page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vertex's PageRank over all edges, within 1% of the exact score."""
+    return rank_pages(load_edges(spark, tables_dir))
+
+
+def hub_outage_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each hub, how many vertices and sources no other hub could reach without it.
+
+    One search serves all hubs. Its bit i stands for the graph without hub i, where every
+    other hub is a start and hub i lets nothing pass; one more bit stands for the full graph.
+    """
+    edges = load_edges(spark, tables_dir)
+    hubs = [r["vertex"] for r in hub_seeds(edges).collect()]
+    whole = 1 << len(hubs)
+    masks = [(hub, 0, (2 * whole - 1) & ~(1 << i), 1 << i) for i, hub in enumerate(hubs)]
+    seeds = spark.createDataFrame(masks, "vertex bigint, word int, bits bigint, barred bigint")
+    reached = mask_search(edges, seeds).groupBy("vertex").agg(F.bit_or("bits").alias("bits")).where(F.col("bits").bitwiseAND(F.lit(whole)) != 0)
+    sources = edges.select(F.col("src").alias("vertex"), F.lit(True).alias("is_source")).distinct()
+    counted = []
+    for i, hub in enumerate(hubs):
+        lost = (F.col("bits").bitwiseAND(F.lit(1 << i)) == 0) & (F.col("vertex") != hub)
+        counted += [F.count_if(lost).alias(f"lost{i}"), F.count_if(lost & F.col("is_source")).alias(f"sources{i}")]
+    rows = [
+        F.struct(F.lit(hub).cast("bigint").alias("hub"), F.col(f"lost{i}").alias("lost_vertices"), F.col(f"sources{i}").alias("lost_sources"))
+        for i, hub in enumerate(hubs)
+    ]
+    if not rows:
+        return spark.createDataFrame([], "hub bigint, lost_vertices bigint, lost_sources bigint")
+    return reached.join(sources, "vertex", "left").agg(*counted).select(F.inline(F.array(*rows)))
 
 
 #: Hub counts compared by ``hub_reach_by_k``.
@@ -279,7 +312,7 @@ def hub_reach_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     seeds = ranked.select(
         F.explode(F.filter(ks, lambda k: k >= F.col("rank"))).alias("k"), "vertex"
     )
-    found = frontier_search(edges, seeds, keys=["k"], shared_edges=True)
+    found = keyed_search(edges, seeds, "k")
     sources = degrees.select("vertex")
     reached_sources = found.join(sources, "vertex").groupBy("k").agg(
         F.count(F.lit(1)).alias("reached_sources")
@@ -465,6 +498,28 @@ REACHED_DEGREE_PROFILE_SQL = (
     "FROM bfs b LEFT JOIN deg d USING (vertex) GROUP BY 1"
 )
 
+# Every candidate edge is looked up at both ends; hubs keep no predecessor.
+HUB_ROUTES_SQL = (
+    f"{_SEARCH_PREFIX}, before AS (SELECT e.dst AS vertex, MIN(e.src) AS previous FROM edges e "
+    "JOIN bfs a ON a.vertex = e.src JOIN bfs b ON b.vertex = e.dst AND b.distance = a.distance + 1 GROUP BY e.dst) "
+    "SELECT b.vertex, p.previous, b.distance FROM bfs b LEFT JOIN before p ON p.vertex = b.vertex"
+)
+
+# A separate reachability search for every removed hub, and one without removal (-1 is no vertex).
+HUB_OUTAGE_IMPACT_SQL = (
+    f"WITH RECURSIVE {_EDGES_SQL}, {_HUBS_SQL}, "
+    "gone AS (SELECT vertex AS hub FROM hubs UNION ALL SELECT NULL), "
+    "reach(hub, vertex) USING KEY (hub, vertex) AS ("
+    " SELECT g.hub, h.vertex FROM gone g JOIN hubs h ON h.vertex IS DISTINCT FROM g.hub"
+    " UNION"
+    " SELECT DISTINCT r.hub, e.dst FROM reach r JOIN edges e ON e.src = r.vertex WHERE e.dst IS DISTINCT FROM r.hub"
+    " AND NOT EXISTS (SELECT 1 FROM recurring.reach o WHERE o.hub IS NOT DISTINCT FROM r.hub AND o.vertex = e.dst)), "
+    "lost AS (SELECT h.vertex AS hub, a.vertex FROM hubs h JOIN reach a ON a.hub IS NULL AND a.vertex <> h.vertex "
+    "ANTI JOIN reach r ON r.hub = h.vertex AND r.vertex = a.vertex) "
+    "SELECT h.vertex AS hub, COUNT(l.vertex) AS lost_vertices, COUNT(l.vertex) FILTER (WHERE l.vertex IN (SELECT vertex FROM deg)) "
+    "AS lost_sources FROM hubs h LEFT JOIN lost l ON l.hub = h.vertex GROUP BY h.vertex"
+)
+
 HUB_REACH_BY_K_SQL = (
     f"WITH RECURSIVE {_EDGES_SQL}, "
     "deg AS (SELECT src AS vertex, COUNT(*) AS out_degree FROM edges GROUP BY src), "

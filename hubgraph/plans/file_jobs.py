@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from hubgraph.functions.parsing import edge_src_dst, k_from_file_name
 from hubgraph.operators import degree as deg
 from hubgraph.operators import traversal as trav
+from hubgraph.operators.components import connected_components
 from hubgraph.operators.search import DEFAULT_CAP, frontier_search
-from hubgraph.session import scratch_dir
+from hubgraph.session import RunFolder, scratch_dir
 from hubgraph.sources.tables import read_table
 from hubgraph.sources.text import (
     dedupe_lines,
@@ -289,44 +290,94 @@ def saved_hubs_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- the search program -------------------------------------------------------------
 
 
+def search_files(spark: SparkSession, tables_dir: str, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Search every edge file that has a saved hub list from those hubs, one saved round at a time.
+
+    A round's vertices go to ``found/through=<r>`` and its report to ``progress/round=<r>``
+    before the next round starts. A file is done when its count of unreached sources is zero
+    or as in the round before. A run that was stopped keeps its rounds and reports, and goes on from
+    there when it is started again with the same folder. Files that take part by
+    name but have no saved list are named in ``missing_hub_lists``.
+
+    Returns the uncapped distances and the reports of all rounds.
+    """
+    run = RunFolder(spark, run_dir)
+    names = read_table(spark, tables_dir, "edge_lines").select("file_name").distinct()
+    named = names.where(k_from_file_name(F.col("file_name")).isNotNull())
+    saved = read_table(spark, tables_dir, "value_lines").select("file_name").distinct()
+    lists = saved.where(_is_hub_list(F.col("file_name"))).select(_edge_file_of(F.col("file_name")).alias("file_name"))
+    run.write(named.join(lists, "file_name", "left_anti"), "missing_hub_lists")
+    files = run.write(named.join(lists, "file_name", "left_semi"), "files")
+    seeds = saved_hub_lists(spark, tables_dir).join(files, "file_name", "left_semi").select("file_name", "vertex")
+    edges = run.read("typed_edges")
+    if edges is None:
+        edges = run.write(file_edges(spark, tables_dir).join(files, "file_name", "left_semi").select("file_name", "src", "dst"), "typed_edges")
+    sources = run.write(edges.select("file_name", F.col("src").alias("vertex")).distinct(), "sources")
+
+    def per_file(vertices: DataFrame, name: str) -> DataFrame:
+        return vertices.groupBy("file_name").agg(F.count("*").alias(name))
+
+    none = F.lit(0).cast("bigint")
+    total = files.join(per_file(sources, "unreached_sources"), "file_name", "left")
+    at_start = total.select("file_name", F.coalesce("unreached_sources", none).alias("unreached_sources"), none.alias("reached_vertices"), none.alias("before"))
+
+    def report(round_no: int, found: DataFrame) -> bool:
+        """Count what the round's start left unreached and what its end has reached; is any file not done?"""
+        report = run.read(f"progress/round={round_no}")
+        if report is None:
+            earlier = run.read(f"found/through={round_no - 1}").where("part = 0")
+            last = at_start if round_no == 1 else run.read(f"progress/round={round_no - 1}").where(~_done())
+            now = found.where("part = 0")
+            reached = per_file(now.unionByName(earlier) if round_no == 1 else now, "_reached")
+            hit = per_file(earlier.join(sources, ["file_name", "vertex"]), "_hit")
+            counted = last.join(hit, "file_name", "left").join(reached, "file_name", "left").select(
+                "file_name",
+                F.lit(round_no).alias("round_no"),
+                (F.col("unreached_sources") - F.coalesce("_hit", none)).alias("unreached_sources"),
+                (F.col("reached_vertices") + F.coalesce("_reached", none)).alias("reached_vertices"),
+                (none if round_no == 1 else F.col("unreached_sources")).alias("before"),
+            )
+            report = run.write(counted, f"progress/round={round_no}")
+        return not report.where(~_done()).isEmpty()
+
+    found = frontier_search(edges, seeds, keys=["file_name"], run_dir=run_dir, after_round=report)
+    rounds = spark.read.parquet(f"{run.path}/progress/*")
+    return found, rounds.select("file_name", "round_no", "unreached_sources", "reached_vertices")
+
+
+def _done() -> Column:
+    """Whether the search of a report's file ends with that round."""
+    return (F.col("unreached_sources") == 0) | (F.col("unreached_sources") == F.col("before"))
+
+
 def hub_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per edge file with a saved hub list: distance from the nearest saved hub.
 
-    Saves under one run folder: ``missing_hub_lists`` (edge files that take part
-    by name but have no saved list), ``rounds/distance=<r>/`` (the vertices first
-    reached in each round, partitioned by file), ``progress`` (unreached sources
-    as each round starts, cut where the unchanged-or-zero rule stops the loop)
-    and ``final/file_name=<F>/`` (distances ascending, as ``vertex<TAB>distance``).
+    Saves, besides the rounds (see ``search_files``), ``final/file_name=<F>/`` with the distances
+    in ascending order as ``vertex<TAB>distance``.
     """
-    run = scratch_dir(spark, "hub-search")
-    edge_lines = _edge_lines(spark, tables_dir)
-    named = edge_lines.select("file_name").distinct().where(k_from_file_name(F.col("file_name")).isNotNull())
-    seeds = saved_hub_lists(spark, tables_dir).select("file_name", "vertex")
-    with_list = seeds.select("file_name").distinct()
-    named.join(with_list, "file_name", "left_anti").write.parquet(f"{run}/missing_hub_lists")
-    edges = parse_edge_lines(edge_lines.join(with_list, "file_name", "left_semi"), "drop").select(
-        "file_name", "src", "dst"
-    )
-    seeds = seeds.join(named, "file_name", "left_semi")
-    found = frontier_search(edges, seeds, keys=["file_name"])
-    found.write.partitionBy("distance").parquet(f"{run}/rounds")
-    found = spark.read.parquet(f"{run}/rounds")
-    trav.bfs_progress_from(edges, found, keys=["file_name"]).write.parquet(f"{run}/progress")
-    capped = found.select(
-        "file_name", "vertex", F.least(F.col("distance"), F.lit(DEFAULT_CAP)).cast("int").alias("distance")
-    )
+    run_dir = scratch_dir(spark, "hub-search")
+    found, _ = search_files(spark, tables_dir, run_dir)
+    capped = found.select("file_name", "vertex", F.least(F.col("distance"), F.lit(DEFAULT_CAP)).cast("int").alias("distance"))
     (
         capped.orderBy("file_name", "distance", "vertex")
-        .select(
-            "file_name",
-            F.concat_ws("\t", F.col("vertex").cast("string"), F.col("distance").cast("string")).alias("value"),
-        )
+        .select("file_name", F.concat_ws("\t", F.col("vertex").cast("string"), F.col("distance").cast("string")).alias("value"))
         .write.partitionBy("file_name")
-        .text(f"{run}/final")
+        .text(f"{run_dir}/final")
     )
     return capped
 
 
+def hub_search_round_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per edge file and round of its search: sources unreached as it starts, vertices reached as it ends."""
+    return search_files(spark, tables_dir, scratch_dir(spark, "hub-search"))[1]
+
+
+def edge_file_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each edge file's unconnected parts, named after their smallest vertex."""
+    return connected_components(file_edges(spark, tables_dir), keys=["file_name"])
+
+
 # -- reference SQL (DuckDB, over views named after the tables) ----------------
 
 # Each file line once, split at single spaces; valid when tokens 1 and 2 are
@@ -399,3 +450,31 @@ HUB_SEARCH_JOB_SQL = (
     " WHERE NOT EXISTS (SELECT 1 FROM recurring.bfs r WHERE r.file_name = b.file_name AND r.vertex = e.dst)) "
     "SELECT file_name, vertex, LEAST(distance, 100) AS distance FROM bfs"
 )
+
+# The search above, and for every round r the sources and vertices within r - 1 and r hops.
+HUB_SEARCH_ROUND_LOG_SQL = (
+    f"{HUB_SEARCH_JOB_SQL.rsplit('SELECT', 1)[0]}, "
+    "part AS (SELECT file_name FROM files WHERE 'outputOD-' || file_name || '-Final/part-r-00000' IN (SELECT file_name FROM value_lines)), "
+    "src AS (SELECT DISTINCT file_name, src AS vertex FROM valid), "
+    "log AS (SELECT p.file_name, r, "
+    "(SELECT COUNT(*) FROM src s LEFT JOIN bfs b ON b.file_name = s.file_name AND b.vertex = s.vertex "
+    "WHERE s.file_name = p.file_name AND (b.distance IS NULL OR b.distance >= r)) AS c, "
+    "(SELECT COUNT(*) FROM bfs b WHERE b.file_name = p.file_name AND b.distance <= r) AS n "
+    "FROM part p CROSS JOIN generate_series(1, 300) AS g(r)), "
+    "marked AS (SELECT *, c = 0 OR c = LAG(c, 1, 0) OVER (PARTITION BY file_name ORDER BY r) AS stop FROM log), "
+    "ends AS (SELECT file_name, MIN(r) AS last FROM marked WHERE stop GROUP BY file_name) "
+    "SELECT file_name, CAST(r AS INT) AS round_no, c AS unreached_sources, n AS reached_vertices FROM marked JOIN ends USING (file_name) WHERE r <= last"
+)
+
+EDGE_FILE_COMPONENTS_SQL = (
+    f"WITH RECURSIVE {_VALID_EDGE_LINES_SQL}, "
+    "either_way AS (SELECT file_name, src AS a, dst AS b FROM valid UNION SELECT file_name, dst, src FROM valid), "
+    "ids AS (SELECT DISTINCT file_name, a AS vertex FROM either_way), "
+    "low(file_name, vertex, component) USING KEY (file_name, vertex) AS ("
+    " SELECT file_name, vertex, vertex FROM ids"
+    " UNION"
+    " SELECT l.file_name, e.b, MIN(l.component) FROM low l JOIN either_way e ON e.file_name = l.file_name AND e.a = l.vertex"
+    " JOIN recurring.low o ON o.file_name = l.file_name AND o.vertex = e.b GROUP BY l.file_name, e.b, o.component"
+    " HAVING MIN(l.component) < o.component) "
+    "SELECT file_name, vertex, component FROM low"
+)

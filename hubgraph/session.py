@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,3 +48,27 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` has finished; a killed one leaves no success mark."""
     mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
     return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
+class RunFolder:
+    """The tables of one run of a job. A table counts once it is written to the end.
+
+    A job that asks ``read`` before it makes and writes a table can be started again at any
+    time and goes on from the tables it has. Spark knows the sizes of written tables, so it
+    broadcasts the small ones by its own threshold.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def read(self, name: str) -> DataFrame | None:
+        folder = f"{self.path}/{name}"
+        return self.spark.read.parquet(folder) if is_complete(self.spark, folder) else None
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def read_all(self, names: list[str], schema) -> DataFrame:
+        """The rows of several tables of one schema."""
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in names])

@@ -5,10 +5,14 @@ from __future__ import annotations
 import random
 from collections import deque
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hubgraph.operators import search
-from hubgraph.operators.resumable import resumable_search
+from hubgraph.operators.components import connected_components
+from hubgraph.operators.page_rank import page_rank
+from hubgraph.operators.reach_masks import keyed_search, mask_search
 from hubgraph.operators.search import frontier_search
 
 
@@ -49,16 +53,15 @@ def graph(seed, n=40, m=90, chain=30):
     return edges
 
 
-@pytest.fixture(params=[True, False], ids=["tail-in-tasks", "all-rounds"])
-def tail_mode(request, monkeypatch):
-    if not request.param:
-        monkeypatch.setattr(search, "TAIL_FLOOR_EDGES", 0)
-        monkeypatch.setattr(search, "TAIL_SHARE", 0.0)
-    return request.param
+@pytest.fixture(params=[True, False], ids=["heavy-sources", "plain"])
+def heavy(request, monkeypatch):
+    """With the low limit, sources of more than two edges are dealt to several parts."""
+    if request.param:
+        monkeypatch.setattr(search, "HEAVY_EDGES", 2)
 
 
-@pytest.mark.parametrize("case", range(3))
-def test_distances_match_plain_bfs(spark, case, tail_mode):
+@pytest.mark.parametrize("case", range(2))
+def test_distances_match_plain_bfs(spark, case, heavy):
     edges = graph(case)
     seeds = [0, 3, 999]  # 999 is in no edge and still reports distance 0
     got = frontier_search(
@@ -68,7 +71,7 @@ def test_distances_match_plain_bfs(spark, case, tail_mode):
     assert {r.vertex: r.distance for r in got.collect()} == brute_bfs(edges, seeds)
 
 
-def test_reverse_and_depth_limit(spark, tail_mode):
+def test_reverse_and_depth_limit(spark, heavy):
     edges = graph(7)
     df = spark.createDataFrame(edges, "src long, dst long")
     seeds = spark.createDataFrame([(2,)], "vertex long")
@@ -78,7 +81,7 @@ def test_reverse_and_depth_limit(spark, tail_mode):
     assert {r.vertex: r.distance for r in near.collect()} == brute_bfs(edges, [2], max_depth=2)
 
 
-def test_nearest_seed_label(spark, tail_mode):
+def test_nearest_seed_label(spark, heavy):
     edges = graph(11)
     seeds = [1, 4, 9]
     got = frontier_search(
@@ -89,31 +92,72 @@ def test_nearest_seed_label(spark, tail_mode):
     assert {r.vertex: (r.hub, r.distance) for r in got.collect()} == nearest_label(edges, seeds)
 
 
-@pytest.mark.parametrize("shared", [True, False])
-def test_keyed_searches_are_independent(spark, shared, tail_mode):
+def test_keyed_searches_are_independent(spark):
     graphs = {"a": graph(1), "b": graph(2)}
     seeds = {"a": [0], "b": [3, 4]}
-    if shared:
-        graphs = {"a": graphs["a"], "b": graphs["a"]}
-        edges = spark.createDataFrame(graphs["a"], "src long, dst long")
-    else:
-        edges = spark.createDataFrame(
-            [(k, s, d) for k, es in graphs.items() for s, d in es], "k string, src long, dst long"
-        )
+    edges = spark.createDataFrame([(k, s, d) for k, es in graphs.items() for s, d in es], "k string, src long, dst long")
     seed_df = spark.createDataFrame([(k, s) for k, ss in seeds.items() for s in ss], "k string, vertex long")
-    got = frontier_search(edges, seed_df, keys=["k"], shared_edges=shared).collect()
+    got = frontier_search(edges, seed_df, keys=["k"]).collect()
     for k in graphs:
         assert {r.vertex: r.distance for r in got if r.k == k} == brute_bfs(graphs[k], seeds[k])
 
 
-def test_resumed_search_equals_uninterrupted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(search, "TAIL_FLOOR_EDGES", 0)
-    monkeypatch.setattr(search, "TAIL_SHARE", 0.0)
+def test_searches_that_share_edges(spark, heavy):
+    """70 searches, so that they take more than one word."""
+    edges = graph(3, chain=12)
+    seeds = {k: [k % 45, (k * 7) % 45] for k in range(70)}
+    seed_df = spark.createDataFrame([(k, v) for k, vs in seeds.items() for v in vs], "k int, vertex long")
+    got = keyed_search(spark.createDataFrame(edges, "src long, dst long"), seed_df, "k").collect()
+    for k, starts in seeds.items():
+        assert {r.vertex: r.distance for r in got if r.k == k} == brute_bfs(edges, set(starts))
+
+
+def test_barred_vertices_let_nothing_pass(spark):
+    edges = [(1, 2), (2, 3), (1, 4), (4, 5), (5, 3), (2, 6)]
+    seeds = spark.createDataFrame([(1, 0, 3, 0), (2, 0, 0, 1)], "vertex long, word int, bits long, barred long")
+    found = mask_search(spark.createDataFrame(edges, "src long, dst long"), seeds).collect()
+    for bit, expected in ((1, {1: 0, 4: 1, 5: 2, 3: 3}), (2, {1: 0, 2: 1, 4: 1, 3: 2, 6: 2, 5: 2})):
+        assert {r.vertex: r.distance for r in found if r.bits & bit} == expected
+
+
+def test_stopped_search_goes_on(spark, tmp_path):
     edges = graph(5)
     df = spark.createDataFrame(edges, "src long, dst long")
     seeds = spark.createDataFrame([(0,)], "vertex long")
     run = str(tmp_path / "run")
-    for stop in (0, 1, 5, 9, 10):
-        assert resumable_search(spark, df, seeds, run, stop_after_round=stop) is None
-    done = resumable_search(spark, df, seeds, run)
+    for stop in (1, 5, 9):
+        assert frontier_search(df, seeds, run_dir=run, stop_after_round=stop) is None
+    # Later starts take edges and seeds from the folder.
+    done = frontier_search(df.limit(0), seeds.limit(0), run_dir=run)
     assert {r.vertex: r.distance for r in done.collect()} == brute_bfs(edges, [0])
+
+
+def test_long_chain_is_searched_to_its_end(spark):
+    chain = spark.range(105).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    found = frontier_search(chain, spark.createDataFrame([(0,)], "vertex long"))
+    assert {r.vertex: r.distance for r in found.collect()} == {v: v for v in range(106)}
+
+
+def test_components_match_plain_ones(spark):
+    rnd = random.Random(4)
+    edges = [(k, rnd.randrange(60), rnd.randrange(60)) for k in "ab" for _ in range(35)] + [("a", i, i + 1) for i in range(100, 160)] + [("b", 99, 99)]
+    lowest = {(k, v): v for k, *ends in edges for v in ends}
+    for _ in range(len(edges)):
+        for k, s, d in edges:
+            lowest[k, s] = lowest[k, d] = min(lowest[k, s], lowest[k, d])
+    found = connected_components(spark.createDataFrame(edges, "k string, src long, dst long"), ["k"]).collect()
+    assert {(r.k, r.vertex): r.component for r in found} == lowest and len(found) == len(lowest)
+
+
+def test_page_rank_is_within_its_error(spark):
+    edges = graph(8) + [(3, 3)] * 5
+    ids = sorted({v for e in edges for v in e})
+    at, n = {v: i for i, v in enumerate(ids)}, len(ids)
+    matrix = np.zeros((n, n))
+    for s, d in edges:
+        matrix[at[d], at[s]] += 1
+    degrees = matrix.sum(axis=0)
+    matrix = np.where(degrees > 0, matrix / np.maximum(degrees, 1), 1 / n)
+    exact = np.linalg.solve(np.eye(n) - 0.85 * matrix, np.full(n, 0.15 / n))
+    scores = {r.vertex: r.score for r in page_rank(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert max(abs(scores[v] / exact[at[v]] - 1) for v in ids) < 0.01 and len(scores) == n
