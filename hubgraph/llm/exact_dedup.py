@@ -98,9 +98,10 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
     kept = duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha"))
-    sha = F.sha2(F.coalesce("text", F.lit("")), 256)
-    matching = docs.withColumn("_sha", sha).join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_sha") == F.col("_kept_sha")), "left_semi")
-    return matching.dropDuplicates(["doc_id", "_sha"]).drop("_sha")
+    sha = F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha")
+    hashed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", sha)
+    matching = hashed.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("sha") == F.col("_kept_sha")), "left_semi")
+    return matching.dropDuplicates(["doc_id", "sha"]).select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,6 +48,7 @@ LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer login menu modal nav navbar "
     "navigation newsletter notice popup promo related replies respond search share sharing sidebar social sponsored subscribe toolbar widget".split()
 )
+LAYOUT_NAMES = frozenset("has no with without".split())
 MAIN_NAMES = frozenset("article content entry main post story".split())
 #: How sure a line is to be article text.
 LOOSE, LIKELY, MARKED = 0, 1, 2
@@ -55,6 +56,20 @@ LOOSE, LIKELY, MARKED = 0, 1, 2
 LEAST_LEFT = 0.2
 
 
+def left_out(tag: str, names: list[set[str]], in_main: bool) -> bool:
+    """Whether an element holds no article text, by its tag and the words of each of its names.
+
+    A name such as ``post-comments`` tells that it does not, unless another name of the
+    element is an article's alone, as in ``post sidebar-right``, or the name only tells of
+    a layout, as ``has-sidebar`` does.
+    """
+    if tag in LEFT_OUT or (tag == "header" and not in_main):
+        return True
+    if tag == "main" or any(n - {""} <= MAIN_NAMES for n in names):
+        return False
+    return any(n & LEFT_OUT_NAMES and not n & LAYOUT_NAMES for n in names)
+
+
 def page_lines(page: str | None) -> list[tuple[int, str]]:
     """The lines of a page in order, each with how sure it is to be article text."""
     lines: list[tuple[int, str]] = []
@@ -75,7 +90,9 @@ def page_lines(page: str | None) -> list[tuple[int, str]]:
         if not hidden:
             words.append(page[at : found.start()])
         at, tag = found.end(), (found["tag"] or "").lower()
-        if not tag or tag in INLINE and not found["attributes"]:
+        if not tag:
+            continue
+        if tag in INLINE and not found["attributes"] and not hidden and all(m[0] != tag for m in mains):
             continue
         if tag not in INLINE and not hidden:
             flush()
@@ -93,13 +110,12 @@ def page_lines(page: str | None) -> list[tuple[int, str]]:
         mains = [m for m in mains if m[1] > 0]
         if closes or tag in ("html", "body"):
             continue
-        names = {n for name, *value in ATTRIBUTE.findall(found["attributes"]) if name for n in re.split(r"[^a-z]+", "".join(value).lower())}
-        if tag in ("article", "main") or "main" in names:
-            mains.append([tag, 1, MARKED])
-        elif tag in LEFT_OUT or (tag == "header" and not mains) or (names & LEFT_OUT_NAMES and not names & MAIN_NAMES):
-            flush()
+        held = [set(re.split(r"[^a-z]+", n)) for name, *value in ATTRIBUTE.findall(found["attributes"]) if name for n in "".join(value).lower().split()]
+        if left_out(tag, held, bool(mains)):
             hidden = [tag, 1]
-        elif names & MAIN_NAMES:
+        elif tag in ("article", "main") or any("main" in n for n in held):
+            mains.append([tag, 1, MARKED])
+        elif any(n & MAIN_NAMES for n in held):
             mains.append([tag, 1, LIKELY])
     if not hidden:
         words.append(page[at:])
@@ -108,7 +124,18 @@ def page_lines(page: str | None) -> list[tuple[int, str]]:
 
 
 def common_lines(left: list[str], right: list[str]) -> set[int]:
-    """Positions in ``left`` of a longest common subsequence with ``right``."""
+    """Positions in ``left`` of a longest common subsequence with ``right``.
+
+    What both begin and end with is common in any case, so only what lies between is compared.
+    """
+    first, last = 0, 0
+    most = min(len(left), len(right))
+    while first < most and left[first] == right[first]:
+        first += 1
+    while last < most - first and left[-1 - last] == right[-1 - last]:
+        last += 1
+    around = {*range(first), *range(len(left) - last, len(left))}
+    left, right = left[first : len(left) - last], right[first : len(right) - last]
     where = defaultdict(list)
     for j, line in enumerate(right):
         where[line].append(j)
@@ -121,9 +148,9 @@ def common_lines(left: list[str], right: list[str]) -> set[int]:
             ends[k : k + 1], chains[k : k + 1] = [j], [chain]
     shared, chain = set(), chains[-1] if chains else None
     while chain:
-        shared.add(chain[0])
+        shared.add(first + chain[0])
         chain = chain[1]
-    return shared
+    return shared | around
 
 
 def main_text(page: str | None, neighbour: list[str] | None = None) -> str:

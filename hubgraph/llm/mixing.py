@@ -101,18 +101,14 @@ def _quality(rows: DataFrame, labels: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The mix itself, with the columns of ``docs``: a row for every time a document is taken.
 
-    A document taken in part keeps its first words.
+    Documents are taken whole. The one at the edge of a source's target comes once more if
+    at least half of its words fit. The columns of ``docs`` travel in one, so their names are free.
     """
-    sized = docs.select("*", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("tie"))
+    row = F.struct(*docs.columns).alias("row")
+    sized = docs.select(row, "doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("tie"))
     taken = mix(_quality(sized, labels)).where("taken > 0")
-    rest = (F.col("taken") % F.col("size")).cast("string")
-    start = F.regexp_substr("text", F.concat(F.lit(f"^(?:{SPACE}*+{WORD}++){{"), rest, F.lit("}+")))
-    whole = F.array_repeat("text", F.floor(F.col("taken") / F.col("size")).cast("int"))
-    texts = F.concat(whole, F.when(rest != "0", F.array(start)).otherwise(F.array().cast("array<string>")))
-    copies = taken.withColumn("text", F.explode(texts))
-    if "n_chars" in docs.columns:
-        copies = copies.withColumn("n_chars", F.length("text").cast("long"))
-    return copies.select(*docs.columns)
+    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -405,11 +405,11 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     named = _text_components(docs).where("part is not null")
     first = named.groupBy("part").agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
     kept = first.select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key"))
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_key") == F.col("_kept_key"))
-    chosen = keyed.where(~wordless).join(kept, same, "left_semi").dropDuplicates(["doc_id", "_key"])
-    return chosen.unionByName(keyed.where(wordless)).drop("_key")
+    wordless = (~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")).alias("wordless")
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("key"), wordless)
+    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("key") == F.col("_kept_key"))
+    chosen = keyed.where("not wordless").join(kept, same, "left_semi").dropDuplicates(["doc_id", "key"])
+    return chosen.unionByName(keyed.where("wordless")).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,8 +63,15 @@ def test_mix_meets_targets(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, 1), (1, 0), (None, 1)], "doc_id long, quality int")
     mixed = mixing.mixed_documents(odd_docs, labels)
     assert mixed.columns == odd_docs.columns
-    words = odd_docs.agg(F.sum(mixing.word_count(F.col("text")))).first()[0]
-    assert abs(mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] - 1.5 * words) <= 3
+    # Documents are whole, so each source is off its target by half of its longest document at most.
+    rows_in = [(r["source"], r["text"], len((r["text"] or "").split())) for r in odd_docs.collect()]
+    texts = {t for _, t, _ in rows_in}
+    sizes = [(r["source"], len(r["text"].split())) for r in mixed.collect() if r["text"] in texts]
+    assert len(sizes) == mixed.count()
+    targets = mixing.mix(odd_docs.withColumns({"size": mixing.word_count(F.col("text")), "tie": F.lit(0), "quality": F.lit(1.0)}))
+    for source, target in {(r["source"], r["target"]) for r in targets.collect()}:
+        longest = max(n for s, _, n in rows_in if s == source)
+        assert abs(sum(n for s, n in sizes if s == source) - target) <= longest / 2 + 1
     assert rows(mixed) == rows(mixing.mixed_documents(odd_docs, labels))
     assert mixing.mixed_documents(no_docs, labels).count() == 0
 

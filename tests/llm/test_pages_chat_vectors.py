@@ -15,6 +15,24 @@ def test_page_text_by_markup():
     assert html_text.main_text(None) == html_text.main_text("<p>") == ""
 
 
+def test_left_out_elements_end_where_they_close():
+    page = '<article><p>one <span class="share"><b>Share</b> <span>now</span></span> two</p><p>three <a class="ad" href="x">buy</a></p></article>'
+    assert html_text.main_text(page) == "one two three"
+
+
+def test_names_that_mix_article_and_other_words():
+    inner = "".join(f'<div class="{c}">no</div>' for c in ("post-comments", "comment-content", "ad-content"))
+    page = f'<nav class="main-nav">no</nav><article class="post sidebar-right"><p>yes</p>{inner}<div class="has-sidebar">too</div></article><div id="footer-main">no</div>'
+    assert html_text.main_text(page) == "yes too"
+
+
+def test_repeated_lines_take_linear_time():
+    begun = time.monotonic()
+    assert html_text.common_lines(["a"] * 50_000 + ["b", "c"], ["a"] * 50_000 + ["d", "c"]) == {*range(50_000), 50_001}
+    assert time.monotonic() - begun < 5
+    assert html_text.common_lines(["x", "a", "y", "b"], ["a", "z", "b", "b"]) == {1, 3}
+
+
 def test_page_text_with_markup_in_attributes():
     inner = "<p class=ad>x > y</p>" * 200
     page = f"""<div class="ad" data-a="{inner}">buy</div><article data-b='{inner}'><p title=Bob's>a</p><p title="5"">b</p>1 <b and 2</article>end"""
