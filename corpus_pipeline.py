@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from hubgraph.llm import exact_dedup, mixing, ngram_join, toxicity, word_bpe
 from hubgraph.session import scratch_dir
@@ -19,7 +20,8 @@ from hubgraph.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents scored below one half by the clause grammar."""
     grammar = toxicity.fit_grammar(docs, toxicity.training_labels(read_table(spark, tables_dir, "labels")))
-    return toxicity.score_toxicity(docs, grammar, docs.columns).where("toxic_score < 0.5").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")  # so that the table may have a column named as the score
+    return toxicity.score_toxicity(rows, grammar, ["row"]).where("toxic_score < 0.5").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
