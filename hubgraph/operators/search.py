@@ -5,9 +5,10 @@ last with their out-edges and keeps, for every vertex, its smallest distance; th
 aggregation removes repeats and vertices that were reached before. A Spark job chains one
 hop, then two, four, eight, and eight from there on, whatever the size of the graph:
 
-* Between jobs, at first each time and later now and then, edges that can't lead to a new vertex are dropped: those from expanded
-  vertices and those to reached ones. So a job need only carry the vertices found since,
-  and the thin tail of a deep search runs over few edges.
+* Between jobs, edges that can't lead to a new vertex are dropped: those from expanded
+  vertices and those to reached ones. So a job need only carry the vertices found since.
+* After seven rounds, most vertices still to be found can be reached by one edge only. Their
+  chains are followed by doubling steps (``tree_routes``), so depth costs few jobs.
 * All hops of a job read the same edges, so Spark shuffles or broadcasts them once for the job.
 * The out-edges of a heavy source are dealt to several parts, and its row is copied to
   each of them, so that no task gets a tenth of a graph because one vertex is the source of it.
@@ -24,6 +25,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hubgraph.operators.tree_routes import finish_search
 from hubgraph.session import RunFolder, scratch_dir
 
 #: Reported distances saturate at this value; the search itself is not cut.
@@ -32,6 +34,9 @@ DEFAULT_CAP = 100
 #: Most hops that one Spark job makes; its plan grows with them.
 MOST_HOPS = 8
 
+#: Jobs of hops, seven rounds in all, before the rest is searched along single ways (see ``tree_routes``).
+JOBS_OF_ROUNDS = 3
+
 #: Useless edges are dropped after each of the first jobs and then after every so many.
 CUT_EVERY = 4
 
@@ -200,6 +205,13 @@ def frontier_search(
             kept, state = left, found.where(F.col("distance") == last)
         if stop_after_round is not None and last >= stop_after_round:
             return None
+        if job + 1 == JOBS_OF_ROUNDS and not after_round:
+            if run.read("found/rest") is None:
+                rest = finish_search(RunFolder(spark, f"{run.path}/rest"), kept, state.where("part = 0"), keys, [label] if label else [])
+                within = F.lit(True) if max_depth is None else F.col("distance") <= max_depth
+                run.write(rest.where(within).select(*columns, F.lit(0).alias("part")), "found/rest")
+            written.append("found/rest")
+            break
     return run.read_all(written, frontier.schema).where("part = 0").select(columns)
 
 

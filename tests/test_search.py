@@ -46,10 +46,13 @@ def nearest_label(edges, seeds):
 
 
 def graph(seed, n=40, m=90, chain=30):
+    """Random edges and a long thin tail, which in odd cases has shortcuts, branches and circles nothing leads into."""
     rnd = random.Random(seed)
+    extra = [(n + rnd.randrange(chain), n + rnd.randrange(chain + 9)) for _ in range(12)] if seed % 2 else []
+    extra += [(200, 201), (201, 202), (202, 200), (202, 203)] if seed % 2 else []
     edges = [(rnd.randrange(n), rnd.randrange(n)) for _ in range(m)]
     edges += [(i, i + 1) for i in range(n, n + chain)]  # a long thin tail
-    edges += [(0, n), (5, 5), (1, 2), (1, 2)]  # self-loop and a repeated edge
+    edges += [*extra, (0, n), (5, 5), (1, 2), (1, 2)]  # self-loop and a repeated edge
     return edges
 
 
@@ -60,7 +63,7 @@ def heavy(request, monkeypatch):
         monkeypatch.setattr(search, "HEAVY_EDGES", 2)
 
 
-@pytest.mark.parametrize("case", range(2))
+@pytest.mark.parametrize("case", range(4))
 def test_distances_match_plain_bfs(spark, case, heavy):
     edges = graph(case)
     seeds = [0, 3, 999]  # 999 is in no edge and still reports distance 0
@@ -125,7 +128,7 @@ def test_stopped_search_goes_on(spark, tmp_path):
     df = spark.createDataFrame(edges, "src long, dst long")
     seeds = spark.createDataFrame([(0,)], "vertex long")
     run = str(tmp_path / "run")
-    for stop in (1, 5, 9):
+    for stop in (1, 2, 5):
         assert frontier_search(df, seeds, run_dir=run, stop_after_round=stop) is None
     # Later starts take edges and seeds from the folder.
     done = frontier_search(df.limit(0), seeds.limit(0), run_dir=run)
