@@ -60,14 +60,15 @@ def _sweep(k: int):
 def hubs_by_batch(edges: DataFrame, k: int = 20, buckets: int | None = None) -> DataFrame:
     """``batch_no, rank, vertex, out_degree``: the top k over batches up to each present batch.
 
-    ``edges`` has ``batch_no`` and ``src``; ties go to the smaller vertex.
+    ``edges`` has ``batch_no`` and ``src``, and may hold several edges in one row, with
+    their number in ``edges``; ties go to the smaller vertex.
     """
     spark = edges.sparkSession
     # Ship the sweep with the task, so workers need no installed copy.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     per = (
         edges.groupBy(F.col("batch_no").cast("int").alias("batch_no"), F.col("src").alias("vertex"))
-        .agg(F.count(F.lit(1)).alias("c"))
+        .agg((F.sum("edges") if "edges" in edges.columns else F.count(F.lit(1))).alias("c"))
         .checkpoint()
     )
     if buckets is None:

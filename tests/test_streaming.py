@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from hubgraph.streaming import degree as streams
+from hubgraph.streaming.hub_changes import hub_changes_stream
 from hubgraph.streaming.reachability import reachability_stream
 
 
@@ -68,3 +69,33 @@ def test_reachability_only_falls_and_matches_batch(spark, tmp_path):
         if i == 0:
             assert dist == {v: v for v in range(7)}
     assert dist == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 1, 6: 2}
+
+
+def test_hub_changes_do_not_depend_on_arrival(spark, tmp_path):
+    """Older load batches arrive after newer ones, and the stream is stopped in between."""
+    parts = [(5, _arcs(5)), (2, _arcs(2)), (7, _arcs(7)), (2, _arcs(2)[:9]), (1, [(1, 30, 1)] * 9)]
+    source, seen = str(tmp_path / "in"), []
+    for i, (_, rows) in enumerate(parts):
+        _write_part(spark, rows, source, i)
+        seen += rows
+        if i in (1, 4):
+            found = hub_changes_stream(spark, source, str(tmp_path / "out"), str(tmp_path / "state"), k=3, files_per_batch=1)
+            expected, before = set(), set()
+            for b in sorted({r[0] for r in seen}):
+                counts = {}
+                for at, s, d in seen:
+                    if at <= b and d is not None:
+                        counts[s] = counts.get(s, 0) + 1
+                hubs = set(sorted(counts, key=lambda v: (-counts[v], v))[:3])
+                expected |= {(b, v, "enter") for v in hubs - before} | {(b, v, "leave") for v in before - hubs}
+                before = hubs
+            assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_rows_behind_the_watermark_are_dropped(spark, tmp_path):
+    source = str(tmp_path / "in")
+    for i, hour in enumerate(("10", "20", "21", "11", "23")):  # the fourth file is ten hours late
+        rows = spark.createDataFrame([(1, 1, 2, f"2026-03-01 {hour}:30:00")], "batch_no long, src long, dst long, seen_at string")
+        rows.withColumn("seen_at", rows["seen_at"].cast("timestamp")).write.parquet(f"{source}/part={i}")
+    found = streams.watermarked_degree_stream(spark, source, str(tmp_path / "out"), str(tmp_path / "state"), files_per_batch=1)
+    assert sorted(r["window_start"].hour for r in found.collect()) == [10, 20]
