@@ -62,6 +62,6 @@ def duckdb_rows():
         con = duckdb.connect()
         for name in ("arcs", "edge_lines", "value_lines", "seed_lists"):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{os.path.join(tables_dir, name)}.parquet'")
-        return sorted(tuple(r) for r in con.execute(sql).fetchall())
+        return sorted((tuple(r) for r in con.execute(sql).fetchall()), key=lambda r: [(v is not None, v) for v in r])
 
     return run
