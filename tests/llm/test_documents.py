@@ -109,11 +109,33 @@ def test_personal_data_in_lists(spark):
     assert [[(s["start"], s["end"]) for s in r["spans"]] for r in found] == [[(5, 16), (18, 29)], [(4, 15)], [(3064, 3075), (3076, 3087)]]
 
 
-def test_toxicity(spark, tables_dir, odd_docs):
+def test_clause_patterns():
     grammar = toxicity.Grammar(dict.fromkeys(toxicity.INSULTS, 3.0), {})
-    plain, negated, reported = (grammar.features(t)[0] for t in ("you are an idiot", "you are not an idiot", "he said you are an idiot"))
-    assert plain > reported > 0 and plain > negated > 0
-    assert grammar.features("they kill time")[0] > grammar.features("kill the process")[0] == 0
+    texts = {
+        "idiot": "insult", "you are an idiot": "aimed", "you are not an idiot": "negated", "he said you are an idiot": "reported",
+        "they kill time": "armed", "i kill you": "armed", "not so very much an idiot": "insult",
+    }
+    assert {t: "".join(grammar.match(t)) for t in texts} == texts
+    assert grammar.match("kill the process") == {} and not any(grammar.features(None))
+
+
+def test_the_grammar_decides(spark):
+    # Made-up remarks: the same insults, meant in the toxic ones, negated or reported in the clean ones.
+    people = "driver boss cook judge baker clerk miner nurse pilot tailor".split()
+    subjects = [f"{a} {b}" for a in people for b in "today again indeed surely really always often maybe".split()]
+    meant = [f"{s}: you {w}" for s in subjects for w in ("idiot", "moron", "flumph")]
+    harmless = [f"{s} is {how} {w}" for s in subjects for how, w in (("not an", "idiot"), ("never a", "flumph"), ("kind and he said", "moron"))]
+    texts = [(t, 1) for t in meant] + [(t, 0) for t in harmless]
+    docs = spark.createDataFrame([(i, t, toxic) for i, (t, toxic) in enumerate(texts)], "doc_id long, text string, toxic int")
+    learn, ask = docs.where("doc_id % 4 <> 0"), [t for i, t in enumerate(texts) if i % 4 == 0]
+    right = {}
+    for name, machines in (("grammar", toxicity.MACHINES), ("word list", ())):
+        grammar = toxicity.fit_grammar(learn, learn.select("doc_id", "toxic"), machines=machines)
+        right[name] = sum((grammar.score(t) >= 0.5) == toxic for t, toxic in ask)
+    assert right["grammar"] == len(ask) and right["word list"] < 0.8 * len(ask)
+
+
+def test_toxicity(spark, tables_dir, odd_docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     scores = toxicity.score_toxicity(odd_docs, toxicity.fit_grammar(odd_docs, labels), ["doc_id"]).collect()
     assert len(scores) == 10 and all(r["toxic_score"] < 0.5 for r in scores)
