@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 from hubgraph.llm import exact_dedup, mixing, ngram_join, toxicity, word_bpe
 from hubgraph.session import scratch_dir
