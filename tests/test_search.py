@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hubgraph.operators import search
 from hubgraph.operators.components import connected_components
+from hubgraph.operators.page_rank import _steps as page_rank_steps
 from hubgraph.operators.page_rank import page_rank
 from hubgraph.operators.reach_masks import keyed_search, mask_search
 from hubgraph.operators.search import frontier_search
@@ -164,3 +165,10 @@ def test_page_rank_is_within_its_error(spark):
     exact = np.linalg.solve(np.eye(n) - 0.85 * matrix, np.full(n, 0.15 / n))
     scores = {r.vertex: r.score for r in page_rank(spark.createDataFrame(edges, "src long, dst long")).collect()}
     assert max(abs(scores[v] / exact[at[v]] - 1) for v in ids) < 0.01 and len(scores) == n
+
+
+def test_page_rank_stops_passing_on_small_amounts(spark):
+    links = [(1, 2, 0.5), (2, 3, 0.001), (3, 1, 0.85)] + [(v, v, None) for v in (1, 2, 3)]
+    amounts = spark.createDataFrame([(1, 1.0)], "vertex long, fresh double")
+    after = page_rank_steps(amounts, spark.createDataFrame(links, "src long, dst long, share double"), [0.01] * 3).collect()
+    assert {(r.vertex, r.value, r.fresh) for r in after} == {(1, 1.0, 0.0), (2, 0.5, 0.0)}
