@@ -13,7 +13,7 @@ from hubgraph.operators import search
 from hubgraph.operators.components import connected_components
 from hubgraph.operators.page_rank import _steps as page_rank_steps
 from hubgraph.operators.page_rank import page_rank
-from hubgraph.operators.reach_masks import keyed_search, mask_search
+from hubgraph.operators.reach_masks import keyed_search, mask_search, reach_counts
 from hubgraph.operators.search import frontier_search
 
 
@@ -172,3 +172,20 @@ def test_page_rank_stops_passing_on_small_amounts(spark):
     amounts = spark.createDataFrame([(1, 1.0)], "vertex long, fresh double")
     after = page_rank_steps(amounts, spark.createDataFrame(links, "src long, dst long, share double"), [0.01] * 3).collect()
     assert {(r.vertex, r.value, r.fresh) for r in after} == {(1, 1.0, 0.0), (2, 0.5, 0.0)}
+
+
+def test_reach_counts_equal_separate_searches(spark):
+    # 1 to 4 form the centre; 10 leads into it, 20 hangs behind it, 30 lies apart and 99 has no edge.
+    edges = [(1, 2), (2, 3), (3, 1), (1, 4), (4, 20), (20, 21), (10, 1), (10, 11), (11, 12), (30, 31), (30, 21), (2, 2), (1, 2)]
+    sets = {"inside": [3], "into": [10], "behind": [20], "apart": [30], "mixed": [10, 20, 30, 99], "unknown": [99]}
+    expected = {}
+    for name, starts in sets.items():
+        reached = set(starts)
+        while more := {d for s, d in edges if s in reached} - reached:
+            reached |= more
+        expected[name] = len(reached)
+    rows = spark.createDataFrame([(k, v) for k, vs in sets.items() for v in vs], "k string, vertex long")
+    links = spark.createDataFrame(edges, "src long, dst long")
+    for centre in ([(1,)], [(30,)], []):
+        found = reach_counts(links, rows, "k", spark.createDataFrame(centre, "vertex long")).collect()
+        assert {r.k: r.reached for r in found} == expected
