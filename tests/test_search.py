@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hubgraph.operators import search
+from hubgraph.operators import reach_masks, search
 from hubgraph.operators.components import connected_components
 from hubgraph.operators.page_rank import _steps as page_rank_steps
 from hubgraph.operators.page_rank import page_rank
@@ -189,3 +189,18 @@ def test_reach_counts_equal_separate_searches(spark):
     for centre in ([(1,)], [(30,)], []):
         found = reach_counts(links, rows, "k", spark.createDataFrame(centre, "vertex long")).collect()
         assert {r.k: r.reached for r in found} == expected
+
+
+def test_searches_for_few_vertices_skip_edges_that_lead_to_none(spark, monkeypatch):
+    searched = []
+
+    def noted(edges, seeds):
+        searched.extend((r.src, r.dst) for r in edges.collect())
+        return mask_search(edges, seeds)
+
+    monkeypatch.setattr(reach_masks, "mask_search", noted)
+    edges = spark.createDataFrame([(1, 5), (5, 2), (2, 1), (2, 7), (7, 8), (8, 9)], "src long, dst long")
+    hubs = spark.createDataFrame([(1,), (2,)], "vertex long")
+    found = keyed_search(edges, hubs.selectExpr("vertex AS k", "vertex"), "k", only=hubs).collect()
+    assert {(r.k, r.vertex, r.distance) for r in found} == {(1, 1, 0), (1, 2, 2), (2, 2, 0), (2, 1, 1)}
+    assert sorted(searched) == [(1, 5), (2, 1), (5, 2)]
