@@ -101,20 +101,21 @@ def graph_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of size and shape figures for the arcs graph."""
     arcs = read_table(spark, tables_dir, "arcs").select("src", "dst")
     edges = arcs.where(F.col("dst").isNotNull())
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    per_src = pairs.groupBy("src").agg(F.sum("n").alias("d"))
-    ids = pairs.select(F.explode(F.array("src", "dst")).alias("v")).distinct()
+    # Pairs, vertices and sources are counted apart, so that no task holds more than one of these tables.
+    pairs = edges.distinct()
+    per_src = deg.out_degree(edges)
+    ids = edges.select(F.explode(F.array("src", "dst")).alias("v")).distinct()
     parts = [
-        _metric(pairs, "edges", F.sum("n")),
+        _metric(edges, "edges", F.count("*")),
         _metric(arcs, "null_dst_rows", F.count_if(F.col("dst").isNull())),
-        _metric(ids, "vertices", F.count(F.lit(1))),
-        _metric(per_src, "sources", F.count(F.lit(1))),
-        _metric(pairs, "self_loops", F.sum(F.when(F.col("src") == F.col("dst"), F.col("n")))),
-        _metric(pairs, "duplicate_surplus", F.sum(F.col("n") - 1)),
-        _metric(per_src, "max_out_degree", F.max("d")),
+        _metric(ids, "vertices", F.count("*")),
+        _metric(per_src, "sources", F.count("*")),
+        _metric(edges, "self_loops", F.count_if(F.col("src") == F.col("dst"))),
+        _metric(pairs, "pairs", F.count("*")),
+        _metric(per_src, "max_out_degree", F.max("out_degree")),
     ]
     names = ["edges", "null_dst_rows", "vertices", "sources", "self_loops", "duplicate_surplus", "max_out_degree"]
-    row = _metrics_row(parts, names)
+    row = _metrics_row(parts, [*names[:5], "pairs", names[6]]).withColumn("duplicate_surplus", F.col("edges") - F.col("pairs"))
     return row.select(
         *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names[:4]],
         (F.coalesce(F.col("vertices"), F.lit(0)) - F.coalesce(F.col("sources"), F.lit(0)))
