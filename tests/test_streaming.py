@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from hubgraph.streaming import degree as streams
+from hubgraph.streaming import hub_changes as changes
 from hubgraph.streaming.hub_changes import hub_changes_stream
 from hubgraph.streaming.reachability import reachability_stream
 
@@ -92,6 +93,19 @@ def test_hub_changes_do_not_depend_on_arrival(spark, tmp_path):
             assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_newer_arcs_are_ranked_without_the_whole_history(spark, tmp_path, monkeypatch):
+    """Of 200 earlier sources, only the top ones and those with new edges are ranked again."""
+    ranked, source = [], str(tmp_path / "in")
+    rank = changes.hub_changes
+    monkeypatch.setattr(changes, "hub_changes", lambda edges, k: ranked.append(edges.count()) or rank(edges, k))
+    _write_part(spark, [(1, v, 1) for v in range(200)] + [(1, v, 2) for v in (7, 8, 9)], source, 0)
+    hub_changes_stream(spark, source, str(tmp_path / "out"), str(tmp_path / "state"), k=3)
+    _write_part(spark, [(2, 50, 1)] * 3 + [(2, 60, 1)], source, 1)
+    found = hub_changes_stream(spark, source, str(tmp_path / "out"), str(tmp_path / "state"), k=3)
+    assert sorted(map(tuple, found.collect())) == [(1, 7, "enter"), (1, 8, "enter"), (1, 9, "enter"), (2, 9, "leave"), (2, 50, "enter")]
+    assert ranked == [200, 7]
+
+
 def test_rows_behind_the_watermark_are_dropped(spark, tmp_path):
     source = str(tmp_path / "in")
     for i, hour in enumerate(("10", "20", "21", "11", "23")):  # the fourth file is ten hours late
