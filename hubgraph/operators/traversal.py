@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hubgraph.operators.degree import hubs as top_hubs
 from hubgraph.operators.reach_masks import keyed_search
 from hubgraph.operators.search import DEFAULT_CAP, frontier_search
+from hubgraph.session import RunFolder, scratch_dir
 
 
 def _capped(distance, cap: int | None):
@@ -106,6 +107,24 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, label: str = "seed") -> Dat
     return frontier_search(edges, labelled, label=label)
 
 
+def reached_by_one(edges: DataFrame, seeds: DataFrame, label: str = "seed") -> DataFrame:
+    """``vertex, <label>``: the vertices that could not be reached without one certain seed, and that seed.
+
+    The last seed on a route reaches the vertex past no other seed, so edges into seeds don't
+    count. Each vertex is labelled with one seed that reaches it. Where an edge joins two labels, two seeds
+    reach its end and all that lies beyond. What is left has one seed only.
+    """
+    run = RunFolder(edges.sparkSession, scratch_dir(edges.sparkSession, "reached-by-one"))
+    onward = edges.join(F.broadcast(seeds.select(F.col("vertex").alias("dst"))), "dst", "left_anti").select("src", "dst")
+    labels = run.write(nearest_seed(onward, seeds, label).select("vertex", label), "labels")
+    starts = labels.select(F.col("vertex").alias("src"), F.col(label).alias("_from"))
+    ends = labels.select(F.col("vertex").alias("dst"), F.col(label).alias("_to"))
+    mixed = onward.join(starts, "src").join(ends, "dst").where("_from <> _to").select(F.col("dst").alias("vertex")).distinct()
+    mixed = run.write(mixed, "mixed")
+    beyond = onward.join(mixed.withColumnRenamed("vertex", "dst"), "dst", "left_anti")
+    return labels.join(frontier_search(beyond, mixed).select("vertex"), "vertex", "left_anti")
+
+
 def bfs_progress_from(
     edges: DataFrame, distances: DataFrame, keys: Sequence[str] = ()
 ) -> DataFrame:

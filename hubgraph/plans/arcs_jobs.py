@@ -18,7 +18,7 @@ from hubgraph.operators import sketches
 from hubgraph.operators import traversal as trav
 from hubgraph.operators.numbering import number_file_lines, number_sorted_rows
 from hubgraph.operators.page_rank import page_rank as rank_pages
-from hubgraph.operators.reach_masks import keyed_search, mask_search
+from hubgraph.operators.reach_masks import keyed_search
 from hubgraph.operators.search import DEFAULT_CAP, frontier_search
 from hubgraph.session import scratch_dir
 from hubgraph.sources.tables import load_edges, read_table
@@ -272,29 +272,18 @@ def page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hub_outage_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each hub, how many vertices and sources no other hub could reach without it.
-
-    One search serves all hubs. Its bit i stands for the graph without hub i, where every
-    other hub is a start and hub i lets nothing pass; one more bit stands for the full graph.
-    """
+    """For each hub, how many vertices and sources no other hub could reach without it."""
     edges = load_edges(spark, tables_dir)
-    hubs = [r["vertex"] for r in hub_seeds(edges).collect()]
-    whole = 1 << len(hubs)
-    masks = [(hub, 0, (2 * whole - 1) & ~(1 << i), 1 << i) for i, hub in enumerate(hubs)]
-    seeds = spark.createDataFrame(masks, "vertex bigint, word int, bits bigint, barred bigint")
-    reached = mask_search(edges, seeds).groupBy("vertex").agg(F.bit_or("bits").alias("bits")).where(F.col("bits").bitwiseAND(F.lit(whole)) != 0)
+    hubs = hub_seeds(edges).checkpoint()
+    lost = trav.reached_by_one(edges, hubs, "hub").join(hubs, "vertex", "left_anti")
     sources = edges.select(F.col("src").alias("vertex"), F.lit(True).alias("is_source")).distinct()
-    counted = []
-    for i, hub in enumerate(hubs):
-        lost = (F.col("bits").bitwiseAND(F.lit(1 << i)) == 0) & (F.col("vertex") != hub)
-        counted += [F.count_if(lost).alias(f"lost{i}"), F.count_if(lost & F.col("is_source")).alias(f"sources{i}")]
-    rows = [
-        F.struct(F.lit(hub).cast("bigint").alias("hub"), F.col(f"lost{i}").alias("lost_vertices"), F.col(f"sources{i}").alias("lost_sources"))
-        for i, hub in enumerate(hubs)
-    ]
-    if not rows:
-        return spark.createDataFrame([], "hub bigint, lost_vertices bigint, lost_sources bigint")
-    return reached.join(sources, "vertex", "left").agg(*counted).select(F.inline(F.array(*rows)))
+    counts = lost.join(sources, "vertex", "left").groupBy("hub").agg(
+        F.count("*").alias("lost_vertices"), F.count("is_source").alias("lost_sources")
+    )
+    none = F.lit(0).cast("bigint")
+    return hubs.select(F.col("vertex").alias("hub")).join(counts, "hub", "left").select(
+        "hub", F.coalesce("lost_vertices", none).alias("lost_vertices"), F.coalesce("lost_sources", none).alias("lost_sources")
+    )
 
 
 #: Hub counts compared by ``hub_reach_by_k``.

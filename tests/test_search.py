@@ -15,6 +15,7 @@ from hubgraph.operators.page_rank import _steps as page_rank_steps
 from hubgraph.operators.page_rank import page_rank
 from hubgraph.operators.reach_masks import keyed_search, mask_search, reach_counts
 from hubgraph.operators.search import frontier_search
+from hubgraph.operators.traversal import reached_by_one
 
 
 def brute_bfs(edges, seeds, reverse=False, max_depth=None):
@@ -124,6 +125,19 @@ def test_barred_vertices_let_nothing_pass(spark):
         assert {r.vertex: r.distance for r in found if r.bits & bit} == expected
 
 
+@pytest.mark.parametrize("case", range(3))
+def test_vertices_that_hang_on_one_seed(spark, case):
+    rnd = random.Random(case)
+    edges = [(rnd.randrange(60), rnd.randrange(60)) for _ in range(75)] + [(i, i + 1) for i in range(100, 120)] + [(3, 100), (115, 4)]
+    seeds = [1, 2, 3, 4, 500]
+    reached, expected = brute_bfs(edges, seeds), {(s, s) for s in seeds}
+    for gone in seeds:
+        left = brute_bfs([e for e in edges if gone not in e], [s for s in seeds if s != gone])
+        expected |= {(v, gone) for v in reached.keys() - left.keys()}
+    found = reached_by_one(spark.createDataFrame(edges, "src long, dst long"), spark.createDataFrame([(s,) for s in seeds], "vertex long"))
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+
+
 def test_stopped_search_goes_on(spark, tmp_path):
     edges = graph(5)
     df = spark.createDataFrame(edges, "src long, dst long")
