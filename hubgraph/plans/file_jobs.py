@@ -312,7 +312,8 @@ def search_files(spark: SparkSession, tables_dir: str, run_dir: str) -> tuple[Da
     edges = run.read("typed_edges")
     if edges is None:
         edges = run.write(file_edges(spark, tables_dir).join(files, "file_name", "left_semi").select("file_name", "src", "dst"), "typed_edges")
-    sources = run.write(edges.select("file_name", F.col("src").alias("vertex")).distinct(), "sources")
+    # The sources that the search may still find, so that late rounds don't read those of the whole graph.
+    sources = run.write(edges.select("file_name", F.col("src").alias("vertex")).distinct(), "sources/through=0")
 
     def per_file(vertices: DataFrame, name: str) -> DataFrame:
         return vertices.groupBy("file_name").agg(F.count("*").alias(name))
@@ -323,6 +324,7 @@ def search_files(spark: SparkSession, tables_dir: str, run_dir: str) -> tuple[Da
 
     def report(round_no: int, found: DataFrame) -> bool:
         """Count what the round's start left unreached and what its end has reached; is any file not done?"""
+        nonlocal sources
         report = run.read(f"progress/round={round_no}")
         if report is None:
             earlier = run.read(f"found/through={round_no - 1}").where("part = 0")
@@ -338,6 +340,12 @@ def search_files(spark: SparkSession, tables_dir: str, run_dir: str) -> tuple[Da
                 (none if round_no == 1 else F.col("unreached_sources")).alias("before"),
             )
             report = run.write(counted, f"progress/round={round_no}")
+        # After rounds 2, 3, 5, 9, 17 and so on, so that this takes few jobs.
+        useful = run.read(f"edges/through={round_no - 1}") if round_no > 2 and (round_no - 2).bit_count() == 1 else None
+        if useful is not None:
+            ends = useful.select("file_name", F.col("dst").alias("vertex"))
+            name = f"sources/through={round_no - 1}"
+            sources = run.read(name) or run.write(sources.join(ends, ["file_name", "vertex"], "left_semi"), name)
         return not report.where(~_done()).isEmpty()
 
     found = frontier_search(edges, seeds, keys=["file_name"], run_dir=run_dir, after_round=report)

@@ -42,3 +42,13 @@ def test_new_lines_are_appended_once(spark, tmp_out):
 def test_heavy_sources_fill_the_ranking_when_degrees_are_equal(spark):
     edges = spark.range(40_000).selectExpr("id AS src", "id + 1 AS dst")
     assert heavy_sources(edges, 20).count() == 20
+
+
+def test_late_rounds_read_only_sources_still_to_be_found(spark, tmp_out):
+    edges = [("a-case1", i, f"e {s} {d}") for i, (s, d) in enumerate([(1, n) for n in range(2, 50)] + [(n, 1) for n in range(2, 50)] + [(49, 60), (60, 61), (61, 62), (62, 63)])]
+    values = [("outputOD-a-case1-Final/part-r-00000", 1, "1\t48")]
+    for name, rows in {"edge_lines": edges, "value_lines": values}.items():
+        spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(f"{tmp_out}/{name}.parquet")
+    _, rounds = file_jobs.search_files(spark, tmp_out, f"{tmp_out}/run")
+    assert sorted(tuple(r)[1:] for r in rounds.collect()) == [(1, 51, 49), (2, 3, 50), (3, 2, 51), (4, 1, 52), (5, 0, 53)]
+    assert {r["vertex"] for r in spark.read.parquet(f"{tmp_out}/run/sources/through=2").collect()} == {61, 62}
