@@ -110,16 +110,18 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
     for batch in batches:
-        sets = [ngram_hashes(t) for t in batch["text"].to_pylist()]
-        sizes = np.array([len(s) for s in sets], np.int64)
-        ids = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64)
-        sketches = [_mix(s[:, None] * seeds).min(axis=0) if len(s) else s for s in sets]
+        sizes, ids, sketches = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.uint64), []
+        for i, text in enumerate(batch["text"]):
+            grams = ngram_hashes(text.as_py())
+            sizes[i], ids[i] = len(grams), xxhash.xxh3_64_intdigest(grams.tobytes())
+            sketches.append(_mix(grams[:, None] * seeds).min(axis=0) if len(grams) else grams)
+            if len(grams):
+                prefixes.append(grams[: prefix_length(len(grams))].copy())  # a mere slice would keep the whole set in memory
+                held += len(prefixes[-1])
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch["doc_id"], "text_key": batch["text_key"], "size": pa.array(sizes), "set_id": _signed(ids),
-            "sketch": _lists(sketches), "counts": pa.nulls(len(sets), pa.list_(pa.int64())),
+            "sketch": _lists(sketches), "counts": pa.nulls(len(batch), pa.list_(pa.int64())),
         })
-        prefixes += [s[: prefix_length(len(s))] for s in sets if len(s)]
-        held += sum(map(len, prefixes[-len(sets):])) if sets else 0
         if held > 5 * BLOCK_ENTRIES:
             yield common()
             prefixes, held = [], 0
@@ -265,15 +267,16 @@ def _incidence(common: np.ndarray, blocks: int):
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [ngram_hashes(t) for t in batch["text"].to_pylist()]
-            prefixes = []
-            for grams in sets:
+            sizes, ids, prefixes = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.uint64), []
+            for i, text in enumerate(batch["text"]):
+                grams = ngram_hashes(text.as_py())
+                sizes[i], ids[i] = len(grams), xxhash.xxh3_64_intdigest(grams.tobytes())
                 late = common[np.searchsorted(common[:-1], grams)] == grams if len(common) else np.zeros(len(grams), bool)
-                prefixes.append(np.concatenate([grams[~late], grams[late]])[: prefix_length(len(grams))] if len(grams) else grams)
-            ids = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
+                prefixes.append(np.concatenate([grams[~late], grams[late]])[: prefix_length(len(grams))].copy() if len(grams) else grams)
+            ids = ids.view(np.int64)
             component = batch["component"]
             known = component.is_valid().to_numpy(zero_copy_only=False)
-            info = {"set_id": ids, "part": np.where(known, component.fill_null(0).to_numpy(), ids), "size": np.array([len(s) for s in sets], np.int64)}
+            info = {"set_id": ids, "part": np.where(known, component.fill_null(0).to_numpy(), ids), "size": sizes}
             yield from _packed(prefixes, info, blocks)
 
     return entries

@@ -89,6 +89,15 @@ def test_bpe_matches_the_tokenizers_library(odd_docs):
     assert word_bpe.encode_documents(odd_docs, spec).count() == 10
 
 
+def test_encoder_remembers_a_bounded_number_of_words(monkeypatch):
+    monkeypatch.setattr(word_bpe, "REMEMBERED_IDS", 5)
+    spec = word_bpe.read_vocabulary()
+    ours = word_bpe.WordBpe(spec)
+    text = "Unforgettably, seventeen hydrologists re-measured the Thames' tributaries; nobody'd anticipated such extraordinary findings"
+    assert ours.encode(text) == Tokenizer.from_str(spec).encode(text, add_special_tokens=False).ids
+    assert len(ours._fits) <= 5
+
+
 def test_personal_data(spark, odd_docs):
     # Invented addresses and well-known test numbers.
     text = "é Mail a.b@c.de_x@y.zz, 4111 1111 1111 1111 or 4111 1111 1111 1112, +1 (255) 555-8013, 1.2.3.4.5.6.7.300, GB82 WEST 1234 5698 7654 32, SSN: 123-45-6789"
