@@ -5,8 +5,8 @@ last with their out-edges and keeps, for every vertex, its smallest distance; th
 aggregation removes repeats and vertices that were reached before. A Spark job chains one
 hop, then two, four, eight, and eight from there on, whatever the size of the graph:
 
-* Between jobs, edges that can't lead to a new vertex are dropped: those from expanded
-  vertices and those to reached ones. So a job need only carry the vertices found since.
+* Between jobs, edges that can't lead to a new vertex are dropped: those to reached vertices,
+  and with them all from expanded ones. So a job need only carry the vertices found since.
 * After seven rounds, most vertices still to be found can be reached by one edge only. Their
   chains are followed by doubling steps (``tree_routes``), so depth costs few jobs.
 * All hops of a job read the same edges, so Spark shuffles or broadcasts them once for the job.
@@ -129,11 +129,16 @@ def hops(state: DataFrame, edges: DataFrame, rounds: int, keys: Sequence[str] =
     return edges.sparkSession.sql(f"WITH {', '.join(tables)} SELECT * FROM state{rounds}", state=state, edges=edges).drop("is_new")
 
 
-def useful_edges(edges: DataFrame, expanded: DataFrame, reached: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The edges that leave no ``expanded`` vertex and end at no ``reached`` one."""
-    sources = expanded.select(*keys, F.col("vertex").alias("src"), "part")
+def useful_edges(edges: DataFrame, reached: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The edges that end at no ``reached`` vertex. Those from expanded vertices all do."""
     ends = reached.where("part = 0").select(*keys, F.col("vertex").alias("dst"))
-    return edges.join(sources, [*keys, "src", "part"], "left_anti").join(ends, [*keys, "dst"], "left_anti").select(edges.columns)
+    return edges.join(ends, [*keys, "dst"], "left_anti").select(edges.columns)
+
+
+def edges_from(edges: DataFrame, state: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The edges that leave the vertices of ``state``. If these are few, they are sent to the edges, which stay where they are."""
+    sources = state.select(*keys, F.col("vertex").alias("src"), "part")
+    return edges.join(sources, [*keys, "src", "part"], "left_semi").select(edges.columns)
 
 
 def start_state(seeds: DataFrame, keys: Sequence[str] = (), label: str | None = None) -> DataFrame:
@@ -188,7 +193,9 @@ def frontier_search(
     for job, (first, last) in enumerate(job_rounds(max_depth, 1 if after_round else MOST_HOPS)):
         found = run.read(name := f"found/through={last}")
         if found is None:
-            reached = hops(state, kept, last - first + 1, keys, label).where(F.col("distance") >= first)
+            # One hop only needs the edges of the vertices it starts from.
+            near = edges_from(kept, state, keys) if first == last else kept
+            reached = hops(state, near, last - first + 1, keys, label).where(F.col("distance") >= first)
             found = run.write(reached.select(*columns, "part"), name)
         written.append(name)
         if after_round and not after_round(last, found):
@@ -199,7 +206,7 @@ def frontier_search(
         if job < CUT_EVERY or job % CUT_EVERY == 0:
             left = run.read(name := f"edges/through={last}")
             if left is None:
-                left = run.write(useful_edges(kept, state.where(F.col("distance") < last), state, keys), name)
+                left = run.write(useful_edges(kept, state, keys), name)
             if not after_round and left.isEmpty():
                 break
             kept, state = left, found.where(F.col("distance") == last)

@@ -19,11 +19,17 @@ from hubgraph.session import RunFolder
 
 
 def _ways_back(run: RunFolder, single: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys..., vertex, up, steps``: for each vertex with one edge to it, where its way back ends and after how many hops."""
-    ways, moved, turn = run.write(single.withColumn("steps", F.lit(1)), "ways/0"), None, 0
+    """``keys..., vertex, up, steps``: for each vertex with one edge to it, where its way back ends and after how many hops.
+
+    Most ways end after a hop or two. They are put aside, and only the others are followed further.
+    """
+    moving = known = run.write(single.withColumn("steps", F.lit(1)), "ways/0")
+    moved, turn = None, 0
     while True:
-        above = ways.select(*keys, F.col("vertex").alias("up"), F.col("up").alias("_up"), F.col("steps").alias("_steps"))
-        longer = ways.drop("moves").join(above, [*keys, "up"], "left").select(
+        if turn:
+            known = known.join(moving.select(*keys, F.col("up").alias("vertex")), [*keys, "vertex"], "left_semi")
+        above = known.select(*keys, F.col("vertex").alias("up"), F.col("up").alias("_up"), F.col("steps").alias("_steps"))
+        longer = moving.join(above, [*keys, "up"], "left").select(
             *keys,
             "vertex",
             F.coalesce("_up", "up").alias("up"),
@@ -32,10 +38,14 @@ def _ways_back(run: RunFolder, single: DataFrame, keys: list[str]) -> DataFrame:
         )
         turn, before = turn + 1, moved
         ways = run.write(longer, f"ways/{turn}")
-        moved = ways.where("moves").count()
+        # A table of their own tells Spark how few they are.
+        moving = run.write(ways.where("moves").drop("moves"), f"moving/{turn}")
+        moved = moving.count()
+        ended = run.read_all([f"ways/{i + 1}" for i in range(turn)], ways.schema).where("NOT moves").drop("moves")
+        known = ended.unionByName(moving)
         # Fewer ways move each time. If as many do as before, they go round in circles that nothing leads into.
         if moved in (0, before):
-            return ways.drop("moves")
+            return known
 
 
 def finish_search(run: RunFolder, edges: DataFrame, starts: DataFrame, keys: list[str], labels: list[str]) -> DataFrame:

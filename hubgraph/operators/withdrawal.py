@@ -5,9 +5,10 @@ as they are, so only these are worked on:
 
 * A vertex that some other edge still ties to its distance keeps it. One without such an edge is
   loose, and so is a hub that is none any more.
-* Every other vertex hangs on one vertex before it, on a sound one if it can. What hangs on a loose
-  vertex, directly or further down, forms the branches that fell off. Their distances are searched again from the
-  vertices around them, and the rest keeps its own.
+* Vertices behind a loose one are loose too if no other vertex ties them. They are followed for a few rounds.
+* Further away, every other vertex hangs on one vertex before it, on a sound one if it can. What hangs on a loose
+  vertex, directly or further down, forms the branches that fell off.
+* The distances of all these are searched again from the vertices around them, and the rest keeps its own.
 * Vertices that became hubs start at 0, and the distances behind them fall from there.
 """
 
@@ -25,6 +26,9 @@ from hubgraph.sources.tables import arc_edges
 
 SUMMARY_SCHEMA = "vertex bigint, out_degree bigint, distance int"
 
+#: Rounds in which loose vertices are followed hop by hop, before long branches are taken off as a whole.
+LOOSENING_ROUNDS = 5
+
 
 def _hubs(degrees: DataFrame, k: int) -> DataFrame:
     return top_k_vertices(degrees.where("out_degree > 0"), k).select("vertex")
@@ -50,19 +54,37 @@ def _lower_degrees(run: RunFolder, saved: DataFrame, gone: DataFrame, left: Data
 
 
 def _fallen(run: RunFolder, saved: DataFrame, gone: DataFrame, left: DataFrame, lost_hubs: DataFrame) -> DataFrame | None:
-    """The vertices whose saved distance may not hold over the edges ``left``; None if all hold."""
-    ends = run.write(gone.select(F.col("dst").alias("vertex")).distinct().join(saved, "vertex").where("distance > 0"), "suspects")
-    before = saved.select(F.col("vertex").alias("src"), (F.col("distance") + 1).alias("distance"))
-    tied = left.join(ends.withColumnRenamed("vertex", "dst"), "dst").join(before, ["src", "distance"])
-    loose = ends.join(tied.select(F.col("dst").alias("vertex")), "vertex", "left_anti").select("vertex").unionByName(lost_hubs)
-    loose = run.write(loose, "loose")
-    if loose.isEmpty():
-        return None
-    marked = run.write(saved.join(loose.withColumn("loose", F.lit(True)), "vertex", "left").fillna(False, "loose"), "marked")
-    above = marked.select(F.col("vertex").alias("src"), (F.col("distance") + 1).alias("distance"), "loose")
-    below = marked.where("NOT loose").select(F.col("vertex").alias("dst"), "distance")
-    hangs = left.join(above, "src").join(below, ["dst", "distance"]).groupBy("dst").agg(F.min(F.struct("loose", "src")).alias("on"))
-    return run.write(frontier_search(hangs.select("on.src", "dst"), loose).select("vertex"), "fallen")
+    """The vertices whose saved distance may not hold over the edges ``left``; None if all hold.
+
+    Small tables are written before they meet a large one. Spark then sends them there.
+    """
+    above = saved.select(F.col("vertex").alias("src"), (F.col("distance") + 1).alias("distance"))
+
+    def behind(edges: DataFrame, before: DataFrame) -> DataFrame:
+        return edges.join(before, "src").select(F.col("dst").alias("vertex"), "distance")
+
+    fallen = newest = run.write(lost_hubs.withColumn("distance", F.lit(0)), "loose/0")
+    for turn in range(1, LOOSENING_ROUNDS + 1):
+        ends = behind(left, newest.select(F.col("vertex").alias("src"), (F.col("distance") + 1).alias("distance")))
+        if turn == 1:
+            ends = ends.unionByName(behind(gone, above))
+        ends = run.write(ends.distinct(), f"ends/{turn}")
+        suspects = run.write(ends.join(saved, ["vertex", "distance"]).join(fallen, "vertex", "left_anti"), f"suspects/{turn}")
+        into = run.write(left.join(suspects.withColumnRenamed("vertex", "dst"), "dst").distinct(), f"into-suspects/{turn}")
+        tied = into.join(above, ["src", "distance"]).join(fallen.select(F.col("vertex").alias("src")), "src", "left_anti")
+        newest = run.write(suspects.join(tied.select(F.col("dst").alias("vertex")), "vertex", "left_anti"), f"loose/{turn}")
+        fallen = run.read_all([f"loose/{i}" for i in range(turn + 1)], newest.schema)
+        if newest.isEmpty():
+            return None if fallen.isEmpty() else fallen.select("vertex")
+    # What else falls is further away than the last ones, so only vertices there are looked at.
+    least = newest.agg(F.min("distance")).first()[0]
+    marks = fallen.select("vertex", F.lit(True).alias("loose"))
+    marked = run.write(saved.where(F.col("distance") >= least).join(marks, "vertex", "left").fillna(False, "loose"), "marked")
+    ends = marked.where(~F.col("loose") & (F.col("distance") > least)).select(F.col("vertex").alias("dst"), "distance")
+    into = run.write(left.join(ends, "dst").distinct(), "into-marked")
+    tops = marked.select(F.col("vertex").alias("src"), (F.col("distance") + 1).alias("distance"), "loose")
+    hangs = into.join(tops, ["src", "distance"]).groupBy("dst").agg(F.min(F.struct("loose", "src")).alias("on"))
+    return run.write(frontier_search(run.write(hangs.select("on.src", "dst"), "hangs"), fallen).select("vertex"), "fallen")
 
 
 def distances_without(saved: DataFrame, gone: DataFrame, left: DataFrame, hubs: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from hubgraph.operators.page_rank import page_rank
 from hubgraph.operators.reach_masks import keyed_search, mask_search, reach_counts
 from hubgraph.operators.search import frontier_search
 from hubgraph.operators.traversal import reached_by_one
+from hubgraph.operators.tree_routes import finish_search
+from hubgraph.session import RunFolder
 
 
 def brute_bfs(edges, seeds, reverse=False, max_depth=None):
@@ -156,6 +158,16 @@ def test_long_chain_is_searched_to_its_end(spark):
     assert {r.vertex: r.distance for r in found.collect()} == {v: v for v in range(106)}
 
 
+def test_only_long_ways_are_followed_further(spark, tmp_path):
+    run = RunFolder(spark, str(tmp_path))
+    chain = [(v, v + 1) for v in range(100, 120)]
+    edges = spark.createDataFrame([*chain, *[(1, v) for v in range(2, 90)]], "src bigint, dst bigint")
+    starts = spark.createDataFrame([(1, 3), (100, 0)], "vertex bigint, distance int")
+    found = {r["vertex"]: r["distance"] for r in finish_search(run, edges, starts, [], []).collect()}
+    assert found == {v: 4 for v in range(2, 90)} | {v: v - 100 for v in range(101, 121)}
+    assert run.read("ways/2").count() < len(chain)
+
+
 def test_components_match_plain_ones(spark):
     rnd = random.Random(4)
     edges = [(k, rnd.randrange(60), rnd.randrange(60)) for k in "ab" for _ in range(35)] + [("a", i, i + 1) for i in range(100, 160)] + [("b", 99, 99)]
