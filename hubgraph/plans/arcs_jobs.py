graph_profile: read the arcs table four times instead of seven

Symptom: graph_profile read the whole arcs table once for nearly every figure in its one row, and counted edges per source twice.
Evidence: over 6,685,960 arcs it read 46,801,720 rows, shuffled 133 MB and took 226 JVM CPU seconds a GB; two stages built the same table of sources.
Fix: figures that come from the same rows are now counted in one pass: edges, missing ends and self-loops together, sources and the greatest out-degree together. Pairs and vertices stay apart, so no task holds two large tables.
Effect: at 1 GB of input CPU 423 -> 347 s, shuffle 1.23 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.07 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2011 -> 1604 s, shuffle 8.48 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 19.21 -> 12.46 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 408 -> 334 s, shuffle 1.21 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 1.98 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -9,7 +9,7 @@ folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubgraph.operators import degree as deg
@@ -31,18 +31,17 @@ FIRST_BATCH_START = "2026-03-01 00:00:00"
 BATCH_HOURS = 12
 
 
-def _metrics_row(parts: list[DataFrame], names: list[str]) -> DataFrame:
-    """Combine one-value ``name, value`` tables into a single row, one column per name."""
+def _metrics_row(parts: list[DataFrame]) -> DataFrame:
+    """Combine one-row tables with columns of their own into a single row."""
     metrics = parts[0]
     for p in parts[1:]:
-        metrics = metrics.unionByName(p)
-    return metrics.agg(
-        *[F.max(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in names]
-    )
+        metrics = metrics.unionByName(p, allowMissingColumns=True)
+    return metrics.agg(*[F.max(n).alias(n) for n in metrics.columns])
 
 
-def _metric(df: DataFrame, name: str, value) -> DataFrame:
-    return df.agg(value.cast("double").alias("value")).select(F.lit(name).alias("name"), "value")
+def _metric(df: DataFrame, **values: Column) -> DataFrame:
+    """One row of figures, all from a single pass over ``df``."""
+    return df.agg(*[value.alias(name) for name, value in values.items()])
 
 
 def hub_seeds(edges: DataFrame, k: int = HUB_COUNT) -> DataFrame:
@@ -106,22 +105,20 @@ def graph_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_src = deg.out_degree(edges)
     ids = edges.select(F.explode(F.array("src", "dst")).alias("v")).distinct()
     parts = [
-        _metric(edges, "edges", F.count("*")),
-        _metric(arcs, "null_dst_rows", F.count_if(F.col("dst").isNull())),
-        _metric(ids, "vertices", F.count("*")),
-        _metric(per_src, "sources", F.count("*")),
-        _metric(edges, "self_loops", F.count_if(F.col("src") == F.col("dst"))),
-        _metric(pairs, "pairs", F.count("*")),
-        _metric(per_src, "max_out_degree", F.max("out_degree")),
+        _metric(arcs, edges=F.count("dst"), null_dst_rows=F.count_if(F.col("dst").isNull()), self_loops=F.count_if(F.col("src") == F.col("dst"))),
+        _metric(ids, vertices=F.count("*")),
+        _metric(per_src, sources=F.count("*"), max_out_degree=F.max("out_degree")),
+        _metric(pairs, pairs=F.count("*")),
     ]
-    names = ["edges", "null_dst_rows", "vertices", "sources", "self_loops", "duplicate_surplus", "max_out_degree"]
-    row = _metrics_row(parts, [*names[:5], "pairs", names[6]]).withColumn("duplicate_surplus", F.col("edges") - F.col("pairs"))
-    return row.select(
-        *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names[:4]],
-        (F.coalesce(F.col("vertices"), F.lit(0)) - F.coalesce(F.col("sources"), F.lit(0)))
-        .cast("bigint")
-        .alias("sinks"),
-        *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names[4:]],
+    return _metrics_row(parts).fillna(0).select(
+        "edges",
+        "null_dst_rows",
+        "vertices",
+        "sources",
+        (F.col("vertices") - F.col("sources")).alias("sinks"),
+        "self_loops",
+        (F.col("edges") - F.col("pairs")).alias("duplicate_surplus"),
+        "max_out_degree",
     )
 
 
@@ -387,11 +384,10 @@ def approx_hub_coverage_share(spark: SparkSession, tables_dir: str) -> DataFrame
     reached = hub_distances(edges, cap=None)
     ids = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
     parts = [
-        _metric(reached.join(ids, "vertex"), "reached", F.count(F.lit(1))),
-        _metric(ids, "vertices", F.count(F.lit(1))),
+        _metric(reached.join(ids, "vertex"), reached=F.count(F.lit(1))),
+        _metric(ids, vertices=F.count(F.lit(1))),
     ]
-    row = _metrics_row(parts, ["reached", "vertices"])
-    return row.select((F.col("reached") / F.col("vertices")).alias("reached_share"))
+    return _metrics_row(parts).select((F.col("reached") / F.col("vertices")).alias("reached_share"))
 
 
 def hub_changes_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,3 +19,11 @@ def test_profile_counts_vertices_apart_from_pairs(spark, tmp_path):
         if "Generate explode" in line:
             below = [lines[j] for j in range(i + 1, len(lines)) if all(depth[n] > depth[i] for n in range(i + 1, j + 1))]
             assert below and not any("Aggregate" in b for b in below)
+
+
+def test_profile_reads_the_table_once_for_figures_of_one_kind(spark, tmp_path):
+    spark.createDataFrame([], "src long, dst long").write.parquet(str(tmp_path / "arcs.parquet"))
+    found = graph_profile(spark, str(tmp_path))
+    assert set(found.first()) == {0}
+    # Plain row counts, pairs, vertices and sources.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 4
