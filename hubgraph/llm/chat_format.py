op9_chat_format: decode every part of a turn once

Symptom: formatting conversations and reading them back took more Python time than the encoding needs.
Evidence: on 0.05 GB it took 1593 Python CPU seconds a GB and 17 s. Reading a turn back decoded its text up to three times, for the text, the loss text and the length, and encoding also worked out each token's place in the text, which nothing uses.
Fix: role and text are decoded once, and the loss text and length follow from them; a mask that covers only part of the text is still decoded on its own. Texts are encoded without the places of their tokens.
Effect: at 0.6 GB of input CPU 198 -> 168 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1178 -> 875 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 96 -> 68 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 0.6 GB of input CPU 196 -> 158 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -20,7 +20,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -64,11 +63,12 @@ class ChatFormat:
         segments = [escape(s or "") for pair in zip(roles, texts, strict=True) for s in pair]
         encoded = []
         for at in range(0, len(segments), SLICE):  # an encoding takes far more memory than its ids
-            encoded += [np.array(e.ids, np.int32) for e in self._vocabulary.encode_batch(segments[at : at + SLICE], add_special_tokens=False)]
+            # The fast call leaves out the tokens' places in the text.
+            encoded += [np.array(e.ids, np.int32) for e in self._vocabulary.encode_batch_fast(segments[at : at + SLICE], add_special_tokens=False)]
         at = self._ids
         formatted = []
         for role, name, text in zip(roles, encoded[::2], encoded[1::2], strict=True):
-            ids = np.array([at[OPEN_TURN], *name, at[OPEN_TEXT], *text, at[CLOSE_TEXT], at[CLOSE_TURN]], np.int32)
+            ids = np.concatenate([[at[OPEN_TURN]], name, [at[OPEN_TEXT]], text, [at[CLOSE_TEXT], at[CLOSE_TURN]]], dtype=np.int32)
             steps = np.zeros(len(ids), np.int8)
             if role == "assistant":
                 steps[len(name) + 2], steps[-2] = 1, -1
@@ -79,16 +79,24 @@ class ChatFormat:
 
     def text(self, ids: np.ndarray) -> str:
         """The formatted text of a run of ids, control strings included."""
-        parts = []
-        for control, run in groupby(ids.tolist(), self._names.get):
-            run = list(run)
-            parts.append(control * len(run) if control else self._vocabulary.decode(run, skip_special_tokens=False))
-        return "".join(parts)
-
-    def read(self, ids: np.ndarray) -> tuple[str, str]:
-        """The role and text of a formatted turn."""
+        parts, start = [], 0
+        for at in np.flatnonzero(ids >= min(self._names)):
+            parts += [self._decode(ids[start:at]), self._names[ids[at]]]
+            start = at + 1
+        return "".join([*parts, self._decode(ids[start:])])
+
+    def _decode(self, ids: np.ndarray) -> str:
+        return self._vocabulary.decode(ids.tolist(), skip_special_tokens=False) if len(ids) else ""
+
+    def read(self, ids: np.ndarray, mask: np.ndarray) -> tuple[str, str, str, int]:
+        """The role and text of a formatted turn, its text under the loss mask and its formatted length."""
         begins = int(np.flatnonzero(ids == self._ids[OPEN_TEXT])[0])
-        return unescape(self.text(ids[1:begins])), unescape(self.text(ids[begins + 1 : -2]))
+        role, text = self.text(ids[1:begins]), self.text(ids[begins + 1 : -2])
+        masked = mask > 0
+        # Most masks cover the whole text or nothing, so that no id is decoded twice.
+        whole = masked[begins + 1 : -2].all() and masked.sum() == len(ids) - begins - 3
+        loss = text if whole else self.text(ids[masked])
+        return unescape(role), unescape(text), unescape(loss), len(role) + len(text) + len("".join(CONTROLS))
 
 
 @lru_cache(maxsize=2)
@@ -123,10 +131,7 @@ def read_turns(formatted: DataFrame, spec: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chat = load(spec)
         for batch in batches:
-            rows = []
-            for ids, mask in zip(batch["ids"], batch["mask"], strict=True):
-                ids, mask = ids.values.to_numpy(), mask.values.to_numpy()
-                rows.append((*chat.read(ids), unescape(chat.text(ids[mask > 0])), len(chat.text(ids))))
+            rows = [chat.read(ids.values.to_numpy(), mask.values.to_numpy()) for ids, mask in zip(batch["ids"], batch["mask"], strict=True)]
             columns = [pa.array([r[i] for r in rows], pa.string() if i < 3 else pa.int64()) for i in range(4)]
             yield pa.RecordBatch.from_arrays([batch["conv_id"], batch["turn"], *columns], ["conv_id", "turn", "role", "text", "loss_text", "chars"])
 

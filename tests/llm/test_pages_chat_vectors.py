@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 import numpy as np
@@ -72,6 +73,40 @@ def test_chat_round_trip(spark):
     assert chat_format.ChatFormat(spec).text(np.array(turns.where("conv_id = 2").first()["ids"])) == "<s>assistant[INST][/INST]</s>"
 
 
+def test_no_part_of_a_turn_is_decoded_twice():
+    # An invented turn whose text holds one of the template's control strings.
+    chat = chat_format.ChatFormat(chat_format.read_vocabulary())
+    ((ids, mask),) = chat.turns(["assistant"], ["One <s> two"])
+    vocabulary, decoded = chat._vocabulary, []
+
+    class Counting:
+        def decode(self, ids, **options):
+            decoded.extend(ids)
+            return vocabulary.decode(ids, **options)
+
+    chat._vocabulary = Counting()
+    assert chat.read(ids, mask) == ("assistant", "One <s> two", "One <s> two", len("<s>assistant[INST]One <\\s> two[/INST]</s>"))
+    assert len(decoded) == len(ids) - len(chat_format.CONTROLS)
+    mask[np.flatnonzero(mask)[1:]] = 0
+    assert chat.read(ids, mask)[2] == "One"
+
+
+def test_conversation_digests_follow_the_turns_in_order(spark):
+    # Invented turns with nulls, a repeated row and the template's own control strings.
+    rows = [(1, 1, "assistant", "b </s>"), (1, 0, "user", "a"), (1, 1, "assistant", "b </s>"), (None, None, None, None), (None, 2, "assistant", "é"), (3, 0, "assistant", "")]
+    found = chat_format.conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), chat_format.read_vocabulary())
+
+    def expected(*turns):
+        loss = "".join(text for role, text in turns if role == "assistant")
+        formatted = "".join(f"<s>{role}[INST]{chat_format.escape(text)}[/INST]</s>" for role, text in turns)
+        digests = [hashlib.sha256(s.encode()).hexdigest() for s in ("".join(f"{role}\n{text}\n" for role, text in turns), loss)]
+        return len(turns), digests[0], len(loss), digests[1], len(formatted)
+
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == {
+        1: expected(("user", "a"), ("assistant", "b </s>"), ("assistant", "b </s>")), None: expected(("", ""), ("assistant", "é")), 3: expected(("assistant", ""))
+    }
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(40, 16))
