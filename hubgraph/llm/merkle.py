@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubgraph.operators.numbering import number_sorted_rows
+from hubgraph.session import RunFolder, scratch_dir
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 ARITY = 8
@@ -53,6 +54,11 @@ def _height(size: int) -> int:
     return levels
 
 
+def _above(size: int) -> int:
+    """How many blocks stand over the ``size`` nodes at the foot of a tree."""
+    return -(-size // ARITY ** _height(size))
+
+
 class Block:
     """The tree over neighbouring nodes, with the hash states kept before each child's place."""
 
@@ -133,15 +139,18 @@ def _with_block(nodes: DataFrame) -> DataFrame:
 
 def _tops(block: list[dict]) -> Iterator[tuple]:
     first = block[0]
-    levels = _height(first["size"])
-    yield first["tree"], -(-first["size"] // ARITY**levels), first["block"], Block([r["hash"] for r in block], levels).top
+    yield first["tree"], _above(first["size"]), first["block"], Block([r["hash"] for r in block], _height(first["size"])).top
 
 
-def _tiers(nodes: DataFrame) -> list[DataFrame]:
-    """The nodes at the foot of the blocks, then those that the blocks give, until each tree has one."""
+def _tiers(nodes: DataFrame, largest: int) -> list[DataFrame]:
+    """The nodes at the foot of the blocks, then those that the blocks give, until each tree has one.
+
+    ``largest`` is the size of the largest tree, which is the last to come down to one node.
+    """
     tiers = [nodes]
-    while (tiers[-1].agg(F.max("size")).first()[0] or 0) > 1:
+    while largest > 1:
         tiers.append(_by_block(_with_block(tiers[-1]).select("tree", "block", "size", "pos", "hash"), _tops, _NODE).checkpoint())
+        largest = _above(largest)
     return tiers
 
 
@@ -187,14 +196,17 @@ def document_proofs(docs: DataFrame, present_text: Column | None = None) -> Data
     leaves = docs.select("doc_id", "lang", leaf_hash().alias("hash"), present.alias("present")).checkpoint()
     order = [F.col("lang").asc_nulls_first(), F.col("doc_id").asc_nulls_first(), F.col("hash"), F.col("present")]
     numbered = number_sorted_rows(leaves, order, "row_no")
-    languages = numbered.groupBy(F.col("lang").alias("_lang")).agg(F.min("row_no").alias("tree"), F.count("*").alias("size")).checkpoint()
+    # Written, so that Spark knows how small this table is and doesn't deal the documents out by language to join it.
+    run = RunFolder(docs.sparkSession, scratch_dir(docs.sparkSession, "manifest"))
+    languages = run.write(numbered.groupBy(F.col("lang").alias("_lang")).agg(F.min("row_no").alias("tree"), F.count("*").alias("size")), "languages")
+    largest, count = languages.agg(F.coalesce(F.max("size"), F.lit(0)), F.count("*")).first()
     documents = numbered.join(languages, F.col("lang").eqNullSafe(F.col("_lang"))).select(
         "tree", "size", (F.col("row_no") - F.col("tree")).alias("pos"), "hash", "doc_id", "present"
     )
-    lower = _tiers(documents)
+    lower = _tiers(documents, largest)
     # Languages follow each other in the order of their first rows.
     subroots = number_sorted_rows(lower[-1].select("tree", "hash"), [F.col("tree")], "place").withColumnRenamed("tree", "language")
-    upper = _tiers(subroots.select(F.lit(0).cast("long").alias("tree"), F.lit(languages.count()).alias("size"), (F.col("place") - 1).alias("pos"), "hash"))
+    upper = _tiers(subroots.select(F.lit(0).cast("long").alias("tree"), F.lit(count).alias("size"), (F.col("place") - 1).alias("pos"), "hash"), count)
     top = upper[-1].first()
     root = top["hash"] if top else None
 

@@ -82,6 +82,20 @@ def test_one_document_is_its_own_root(spark):
     assert row["leaf"] == row["subroot"] == row["root"] == sha("1:1", "-", "-", "-", "1:a") and row["proof_sha256"] == sha("")
 
 
+def test_documents_are_not_dealt_out_by_language(spark):
+    # Nearly all of these made-up documents have one language, which a join by language would give to one task.
+    docs = spark.range(5000).selectExpr("id AS doc_id", "'s' AS source", "if(id % 100 = 0, NULL, 'en') AS lang", "1 AS n_chars", "repeat(string(id), 20) AS text")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20k")  # as small beside these documents as the usual limit is beside a large table
+    try:
+        plan = merkle.document_proofs(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    joins = [line for line in plan.splitlines() if "Join" in line and "lang" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
 def plain_repair(rows):
     """Faults and the cheapest repair of turns in order, by trying edits in the order of cost and letters."""
     seen, faults = set(), []
